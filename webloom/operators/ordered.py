@@ -33,7 +33,11 @@ KINDS = ("sum", "sum_before", "last", "last_before", "next")
 
 
 def with_bucket(df: DataFrame, ts: str, bucket_us: int = HOUR_US) -> DataFrame:
-    """Add the time bucket column used to split keys."""
+    """Add the time bucket column used to split keys (kept if the caller already set one).
+
+    A caller may set ``_bucket`` itself to any long that never decreases along
+    the order, such as a range of positions sized to the key's row count.
+    """
     if BUCKET in df.columns:
         return df
     return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long"))
