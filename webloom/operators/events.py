@@ -204,8 +204,8 @@ def visibility_episodes(
     )
 
 
-def lightbox_attempts(events: DataFrame) -> DataFrame:
-    """Open and close attempts of gallery lightboxes: ``view_id, gallery_ix, event_id, ts, kind, href``.
+def lightbox_attempts(events: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """Open and close attempts of gallery lightboxes: ``view_id, gallery_ix, event_id, ts, kind, href`` and ``keep``.
 
     An open is a click on a gallery anchor whose href is lightbox media; a close
     is a click inside the open lightbox or Escape pressed there.
@@ -217,7 +217,7 @@ def lightbox_attempts(events: DataFrame) -> DataFrame:
     )
     kind = F.when(opens, "open").when(closes, "close")
     rows = events.where(F.col("ts").isNotNull()).withColumn("kind", kind).where(F.col("kind").isNotNull())
-    return rows.select("view_id", "gallery_ix", "event_id", "ts", "kind", "href", "page_id")
+    return rows.select("view_id", "gallery_ix", "event_id", "ts", "kind", "href", *keep)
 
 
 _STEP = T.StructType(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webloom.functions.urls import resolve
 from webloom.operators.menus import build_menus
@@ -87,7 +88,8 @@ def merge_latest_menus(current: DataFrame | None, batch: DataFrame) -> DataFrame
     return best.select("url", "b.page_id", "b.fetched_at", "b.n_links", "b.menu")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def menu_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions of a versioned table folder, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -104,7 +106,7 @@ def upsert_menu_table(spark: SparkSession, table: str, batch: DataFrame) -> Data
     Each merge writes a new ``version=N`` folder and never rewrites the one it
     reads, so a failed merge leaves the previous version intact.
     """
-    versions = _versions(spark, table)
+    versions = menu_versions(spark, table)
     current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
     merged = merge_latest_menus(current, batch)
     nxt = (versions[-1] + 1) if versions else 1
@@ -133,7 +135,7 @@ def nav_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
 # -- reachability ------------------------------------------------------------------
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def resolve_href(base: pd.Series, href: pd.Series) -> pd.Series:
     """Resolve each href against its page url (RFC 3986), dropping the fragment."""
     return pd.Series([None if h is None or b is None else resolve(b, h) for b, h in zip(base, href)], dtype=object)

@@ -112,9 +112,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read table ``name`` from folder ``root`` as a stream of new files, with its declared schema."""
+    """Read table ``name`` from folder ``root`` as a stream of new files, with its declared schema.
+
+    A table stored as one file is watched through a pattern that matches
+    exactly that file, since a stream source watches folders or patterns.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if not is_dir(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
