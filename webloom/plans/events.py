@@ -21,6 +21,7 @@ from webloom.operators.events import (
     throttle_events,
     visibility_episodes,
 )
+from webloom.sources.storage import output_path, write_table
 from webloom.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
@@ -340,3 +341,16 @@ def device_class_by_user_agent(spark: SparkSession, root: str) -> DataFrame:
     counts = per_view.groupBy("browser", "mobile").agg(F.count(F.lit(1)).alias("views"))
     # At most one row per browser family and mobile flag: one window over all of them is cheap.
     return counts.withColumn("share", F.col("views") / F.sum("views").over(Window.partitionBy()))
+
+
+def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw log into the clean event table, partitioned by event date; null-ts rows go to quarantine."""
+    ev = events(spark, root)
+    write_table(ev.where(F.col("ts").isNull()), output_path(spark, "event_quarantine", root))
+    clean = ev.where(F.col("ts").isNotNull()).dropDuplicates(["event_id"]).withColumns(
+        {
+            "event_date": utc_date(F.col("ts")),
+            "lateness_us": F.unix_micros("received_at") - F.unix_micros("ts"),
+        }
+    )
+    return write_table(clean, output_path(spark, "event_log", root), partition_by=("event_date",))
