@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webloom.operators.links import is_media
-from webloom.operators.ordered import HOUR_US, ordered_scan, spread_by_key, toggle_state
+from webloom.operators.ordered import HOUR_US, ordered_scan, toggle_state
 
 HOLD_US = 600_000  # lightbox lock after an accepted open or close: 600 ms
 ESCAPE = 27
@@ -69,12 +69,12 @@ def detect_swipes(
     """
     swipe_hit(side, F.lit(0.0), F.lit(0.0))  # validates side
     rows = touches.where(F.col("ts").isNotNull() & F.col("event_type").isin("touchstart", "touchmove"))
-    rows = spread_by_key(rows.select(key, "event_id", "ts", "event_type", "touch"), [key], "ts", "event_id", bucket_us)
+    rows = rows.select(key, "event_id", "ts", "event_type", "touch")
     start = F.when(
         F.col("event_type") == "touchstart",
         F.struct(F.col("event_id").alias("id"), F.col("touch.x").alias("x"), F.col("touch.y").alias("y")),
     )
-    rows = ordered_scan(rows, [key], "ts", "event_id", {"start": ("last", start)}, bucket_us)
+    rows = ordered_scan(rows, [key], "ts", "event_id", {"start": ("last", start)}, bucket_us, dedupe="event_id")
     moves = rows.where(
         (F.col("event_type") == "touchmove")
         & F.col("start.x").isNotNull()
@@ -98,8 +98,13 @@ def detect_swipes(
 
 
 def _bursts(rows: DataFrame, key: list[str], hold_us: int, bucket_us: int) -> DataFrame:
-    """Number the bursts of each key: a burst starts at an event ``hold_us`` or more after its predecessor."""
-    rows = ordered_scan(rows, key, "ts", "event_id", {"_prev": ("last_before", F.col("ts"))}, bucket_us)
+    """Number the bursts of each key: a burst starts at an event ``hold_us`` or more after its predecessor.
+
+    Rows are deduplicated on ``event_id`` on the way.
+    """
+    rows = ordered_scan(
+        rows, key, "ts", "event_id", {"_prev": ("last_before", F.col("ts"))}, bucket_us, dedupe="event_id"
+    )
     starts = F.col("_prev").isNull() | ((_micros("ts") - _micros("_prev")) >= hold_us)
     rows = rows.withColumn("burst_start", starts)
     rows = ordered_scan(
@@ -121,7 +126,6 @@ def throttle_events(
     it, and an event exactly ``hold_us`` later is accepted.
     """
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
-    rows = spread_by_key(rows, [key], "ts", "event_id", bucket_us)
     rows = _bursts(rows, [key], hold_us, bucket_us)
     leaders = rows.where("burst_start").select("event_id", key, "ts", *keep)
     # Each burst starts unlocked at its first event; the rest of the burst is folded.
@@ -188,8 +192,7 @@ def visibility_episodes(
     """
     rows = events.where(F.col("ts").isNotNull()).withColumn("_action", action)
     rows = rows.where(F.col("_action").isNotNull()).select(key, "event_id", "ts", "_action")
-    rows = spread_by_key(rows, [key], "ts", "event_id", bucket_us)
-    rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us)
+    rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us, dedupe="event_id")
     changes = rows.where(F.col("shown_before") != F.col("shown_after"))
     close = F.when(~F.col("shown_after"), F.struct(F.col("event_id").alias("id"), F.col("ts").alias("ts")))
     changes = ordered_scan(changes, [key], "ts", "event_id", {"close": ("next", close)}, bucket_us)
@@ -267,8 +270,7 @@ def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = H
     image is shown). A gallery starts closed; rejected attempts set no lock.
     """
     key = ["view_id", "gallery_ix"]
-    rows = spread_by_key(lightbox_attempts(events), key, "ts", "event_id", bucket_us)
-    rows = _bursts(rows, key, hold_us, bucket_us)
+    rows = _bursts(lightbox_attempts(events), key, hold_us, bucket_us)
     bursts = rows.groupBy(*key, "burst").agg(
         F.min(F.struct("ts", "event_id")).alias("first"),
         F.array_sort(

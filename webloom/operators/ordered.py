@@ -43,18 +43,6 @@ def with_bucket(df: DataFrame, ts: str, bucket_us: int = HOUR_US) -> DataFrame:
     return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long"))
 
 
-def spread_by_key(df: DataFrame, key: list[str], ts: str, dedupe: str | None = None, bucket_us: int = HOUR_US) -> DataFrame:
-    """Hash-partition rows by ``(key, bucket)``; optionally keep one row per ``dedupe`` value.
-
-    Copies of a row share key and time, so dropping them here uses the same
-    partitioning and costs no extra shuffle.
-    """
-    df = with_bucket(df, ts, bucket_us).repartition(*key, BUCKET)
-    if dedupe:
-        df = df.dropDuplicates([*key, BUCKET, dedupe])
-    return df
-
-
 def ordered_scan(
     df: DataFrame,
     key: list[str],
@@ -62,14 +50,24 @@ def ordered_scan(
     tie: str,
     specs: dict[str, tuple[str, Column]],
     bucket_us: int = HOUR_US,
+    dedupe: str | None = None,
 ) -> DataFrame:
     """Add one column per spec ``name -> (kind, expression)``, ordered by ``(ts, tie)`` within ``key``.
 
-    ``ts`` must not be null. See :data:`KINDS` for the kinds.
+    ``ts`` must not be null. See :data:`KINDS` for the kinds. With ``dedupe``,
+    one row per value of that column is kept first (copies of a row share key
+    and time, so this needs no shuffle of its own).
+
+    The input is shuffled once by ``(key, bucket)``; the in-bucket windows and
+    the per-bucket summary both read that one shuffle, so chained scans do not
+    recompute each other's work.
     """
     df = with_bucket(df, ts, bucket_us)
     order = [F.col(ts), F.col(tie)]
     part = [*key, BUCKET]
+    df = df.repartition(*part)
+    if dedupe:
+        df = df.dropDuplicates([*part, dedupe])
     inside = Window.partitionBy(*part).orderBy(*order)
     frames = {
         "sum": inside.rowsBetween(Window.unboundedPreceding, Window.currentRow),
@@ -115,7 +113,13 @@ def ordered_scan(
 
 
 def toggle_state(
-    df: DataFrame, key: list[str], ts: str, tie: str, action: Column, bucket_us: int = HOUR_US
+    df: DataFrame,
+    key: list[str],
+    ts: str,
+    tie: str,
+    action: Column,
+    bucket_us: int = HOUR_US,
+    dedupe: str | None = None,
 ) -> DataFrame:
     """Add ``shown_before`` and ``shown_after`` for a two-state switch driven by ``action``.
 
@@ -125,7 +129,7 @@ def toggle_state(
     """
     df = df.withColumn("_act", action)
     toggle = (F.col("_act") == "toggle").cast("long")
-    df = ordered_scan(df, key, ts, tie, {"_toggles": ("sum", F.coalesce(toggle, F.lit(0)))}, bucket_us)
+    df = ordered_scan(df, key, ts, tie, {"_toggles": ("sum", F.coalesce(toggle, F.lit(0)))}, bucket_us, dedupe)
     is_set = F.col("_act").isin("show", "hide")
     set_mark = F.when(is_set, F.struct((F.col("_act") == "show").alias("shown"), F.col("_toggles").alias("at")))
     df = ordered_scan(df, key, ts, tie, {"_set_before": ("last_before", set_mark)}, bucket_us)

@@ -43,7 +43,6 @@ def pin_rows(
     )
     stats = stats.withColumn("_width", width)
     df = df.join(stats, group).withColumn(BUCKET, F.floor((F.col(pos) - F.col("_lo")) / F.col("_width")).cast("long"))
-    df = df.repartition(group, BUCKET)
     df = ordered_scan(
         df,
         [group],

@@ -25,7 +25,7 @@ from webloom.operators.bands import (
     parse_band_query,
     theme_bands,
 )
-from webloom.operators.ordered import ordered_scan, spread_by_key
+from webloom.operators.ordered import ordered_scan
 from webloom.plans.events import events, page_sites
 from webloom.sources.tables import read_table
 
@@ -68,8 +68,11 @@ def assign_theme_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _style_filter(spark: SparkSession, root: str, band: str, op: str) -> DataFrame:
-    rows = width_rows(spark, root).select("event_id", "view_id", "viewport_w")
-    return filter_by_band(rows, "viewport_w", STYLE_BANDS, band, op)
+    # Copies of an event are identical rows, so the band filter can run before
+    # dropping them, where it reaches the Parquet scan.
+    ev = events(spark, root).where(F.col("event_type").isin("load", "resize") & F.col("ts").isNotNull())
+    ev = filter_by_band(ev.select("event_id", "view_id", "viewport_w"), "viewport_w", STYLE_BANDS, band, op)
+    return ev.dropDuplicates(["event_id"])
 
 
 def filter_band_eq(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +159,6 @@ def band_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per view: how often a width reading moved the layout into another script-set band."""
     rows = width_rows(spark, root).where(F.col("viewport_w").isNotNull())
     rows = rows.select("event_id", "view_id", "ts", first_band(F.col("viewport_w"), SCRIPT_BANDS).alias("band"))
-    rows = spread_by_key(rows, ["view_id"], "ts")
     # Carry the previous row's band in a struct so that a null band is still a value.
     prev = ordered_scan(rows, ["view_id"], "ts", "event_id", {"prev": ("last_before", F.struct("band"))})
     changed = prev.where(F.col("prev").isNotNull() & ~F.col("prev.band").eqNullSafe(F.col("band")))
