@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webloom.operators.links import is_media
-from webloom.operators.ordered import HOUR_US, ordered_scan, toggle_state
+from webloom.operators.ordered import BUCKET_US, ordered_scan, toggle_state
 
 HOLD_US = 600_000  # lightbox lock after an accepted open or close: 600 ms
 ESCAPE = 27
@@ -59,7 +59,7 @@ def detect_swipes(
     key: str = "view_id",
     boundary: float = 20,
     delta: float = 50,
-    bucket_us: int = HOUR_US,
+    bucket_us: int = BUCKET_US,
 ) -> DataFrame:
     """Moves that complete a swipe from the latest touch start: ``key, start_event_id, event_id, ts, side, dx, dy``.
 
@@ -118,7 +118,7 @@ def throttle_events(
     key: str = "view_id",
     hold_us: int = HOLD_US,
     keep: tuple[str, ...] = (),
-    bucket_us: int = HOUR_US,
+    bucket_us: int = BUCKET_US,
 ) -> DataFrame:
     """Accepted events ``event_id, key, ts`` (plus ``keep`` columns): keep one, then drop the key's events until ``hold_us`` has passed.
 
@@ -183,7 +183,7 @@ def panel_actions(panel_col: str = "panel_id", all_hides: bool = False) -> Colum
 
 
 def visibility_episodes(
-    events: DataFrame, action: Column, key: str = "view_id", bucket_us: int = HOUR_US
+    events: DataFrame, action: Column, key: str = "view_id", bucket_us: int = BUCKET_US
 ) -> DataFrame:
     """Open-to-close episodes: ``key, open_event_id, opened_at, close_event_id, closed_at, duration_us``.
 
@@ -262,7 +262,7 @@ def _fold_lightbox(evs: Column, shown: bool, hold_us: int) -> Column:
     return F.aggregate(evs, init, step)
 
 
-def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = HOUR_US) -> DataFrame:
+def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
     """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status``.
 
     ``status`` is ``accepted``, ``locked`` (less than ``hold_us`` after the
@@ -292,7 +292,7 @@ def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = H
     return bursts.select(*key, F.inline(chosen))
 
 
-def lightbox_views(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = HOUR_US) -> DataFrame:
+def lightbox_views(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
     """One row per accepted open: ``view_id, gallery_ix, open_event_id, opened_at, href, closed_at, dwell_us, page_id``.
 
     ``closed_at`` is the time of the gallery's next accepted attempt (a close,

@@ -4,7 +4,7 @@ Event-log rules are sequential per key (a page view, a gallery): "the latest
 touch start", "toggles since the last hide", "the next accepted attempt".
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task, and
 one kiosk view can hold a large share of the whole log. :func:`ordered_scan`
-instead splits each key into time buckets:
+instead splits each key into time buckets (one minute by default):
 
 1. rows are hash-partitioned by ``(key, bucket)`` and scanned with windows
    inside each bucket;
@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_US = 3_600_000_000
+# Keys are split into one-minute buckets: a minute of even the busiest key is
+# small enough for one task, and a key's buckets stay few enough to scan.
+BUCKET_US = 60_000_000
 BUCKET = "_bucket"
 
 # Kinds of running value:
@@ -32,7 +34,7 @@ BUCKET = "_bucket"
 KINDS = ("sum", "sum_before", "last", "last_before", "next")
 
 
-def with_bucket(df: DataFrame, ts: str, bucket_us: int = HOUR_US) -> DataFrame:
+def with_bucket(df: DataFrame, ts: str, bucket_us: int = BUCKET_US) -> DataFrame:
     """Add the time bucket column used to split keys (kept if the caller already set one).
 
     A caller may set ``_bucket`` itself to any long that never decreases along
@@ -49,7 +51,7 @@ def ordered_scan(
     ts: str,
     tie: str,
     specs: dict[str, tuple[str, Column]],
-    bucket_us: int = HOUR_US,
+    bucket_us: int = BUCKET_US,
     dedupe: str | None = None,
 ) -> DataFrame:
     """Add one column per spec ``name -> (kind, expression)``, ordered by ``(ts, tie)`` within ``key``.
@@ -118,7 +120,7 @@ def toggle_state(
     ts: str,
     tie: str,
     action: Column,
-    bucket_us: int = HOUR_US,
+    bucket_us: int = BUCKET_US,
     dedupe: str | None = None,
 ) -> DataFrame:
     """Add ``shown_before`` and ``shown_after`` for a two-state switch driven by ``action``.

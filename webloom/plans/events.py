@@ -306,12 +306,19 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_sessions_by_site(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct sessions per site and UTC day (HyperLogLog++, 1% relative error)."""
-    ev = events(spark, root).where(F.col("ts").isNotNull()).select("page_id", "session_id", "ts")
-    ev = ev.join(page_sites(spark, root).select("page_id", "site_id"), "page_id")
-    return ev.groupBy("site_id", utc_date(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct("session_id", 0.01).alias("sessions")
+    """Estimated distinct sessions per site and UTC day.
+
+    Sessions are sketched per (page, day) before the page-to-site join, so the
+    join moves one HyperLogLog sketch per page and day instead of every event;
+    the sketches are then merged per site and day (about 0.4% standard error).
+    """
+    ev = events(spark, root).where(F.col("ts").isNotNull() & F.col("page_id").isNotNull())
+    per_page = ev.groupBy("page_id", utc_date(F.col("ts")).alias("day")).agg(
+        F.hll_sketch_agg("session_id", 16).alias("sketch")
     )
+    per_page = per_page.join(page_sites(spark, root).select("page_id", "site_id"), "page_id")
+    merged = per_page.groupBy("site_id", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("site_id", "day", F.hll_sketch_estimate("sketch").alias("sessions"))
 
 
 # Browser families by user-agent token, checked in this order (Edge and Opera
