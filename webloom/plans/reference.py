@@ -1,0 +1,22 @@
+"""Reference SQL for the jobs whose result plain SQL can state.
+
+Each file in ``sql/`` is named after the job it restates and runs in DuckDB
+over the input tables registered as views under their own names. The tests
+compare every job with its SQL; the SQL is a check, not how the jobs run.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
