@@ -135,3 +135,12 @@ def test_whole_table_counts(spark):
     assert P.nav_menu_unescaped(spark, root).count() == len(rows)
     reach = P.nav_link_reach(spark, root).agg(F.sum("links")).first()[0]
     assert reach == sum(sum(1 for l in f[0] if l[5]) for f in facts)
+
+
+def test_character_references_in_attributes():
+    # In an attribute, a reference without ';' before '=' or a letter stays as written.
+    assert links('<a href="/q?a=1&copy=2&amp;b=3&reg">&copy 2024</a>') == [(0, 0, "/q?a=1&copy=2&b=3®", None, "© 2024")]
+
+
+def test_newline_after_pre_and_nul():
+    assert links("<pre>\n<a href=/p>p\x00q</a></pre>") == [(0, 0, "/p", None, "pq")]

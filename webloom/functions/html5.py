@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5 as _ENTITIES
 
 _WS = "\t\n\f\r "
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,9 +67,31 @@ _UNQUOTED = re.compile(r"[^\t\n\f\r >]*")
 _SKIP = re.compile(r"[\t\n\f\r /]*")
 _SPACE = re.compile(r"[\t\n\f\r ]*")
 _COMMENT_END = re.compile(r"--!?>")
+_CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
+_LEGACY = sorted((k for k in _ENTITIES if not k.endswith(";")), key=len, reverse=True)
 _RAW_END = {t: re.compile(r"</(?i:%s)(?=[\t\n\f\r />])" % t) for t in RAW_TEXT | RCDATA}
 
 
+def _attr_ref(m):
+    ref = m.group(1)
+    if ref[0] == "#" or ref in _ENTITIES:
+        return unescape(m.group(0))
+    # A legacy reference without ';' is decoded in an attribute only when the
+    # next character is neither '=' nor an ASCII letter or digit.
+    for name in _LEGACY:
+        if ref.startswith(name):
+            nxt = ref[len(name) : len(name) + 1]
+            if nxt == "=" or (nxt.isascii() and nxt.isalnum()):
+                return m.group(0)
+            return _ENTITIES[name] + ref[len(name) :]
+    return m.group(0)
+
+
+def unescape_attribute(value: str) -> str:
+    """Decode character references in an attribute value the way HTML5 does."""
+    return _CHARREF.sub(_attr_ref, value) if "&" in value else value
+
+
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -97,10 +120,10 @@ def _tokens(s):
     while pos < n:
         lt = s.find("<", pos)
         if lt < 0:
-            yield ("text", unescape(s[pos:]))
+            yield ("text", unescape(s[pos:]).replace("\x00", ""))
             return
         if lt > pos:
-            yield ("text", unescape(s[pos:lt]))
+            yield ("text", unescape(s[pos:lt]).replace("\x00", ""))
         c = s[lt + 1 : lt + 2]
         if c.isascii() and c.isalpha():
             m = _TAG_NAME.match(s, lt + 1)
@@ -114,8 +137,10 @@ def _tokens(s):
             if tag in RAW_TEXT or tag in RCDATA:
                 m = _RAW_END[tag].search(s, pos)
                 end = m.start() if m else n
+                if tag == "textarea" and s.startswith("\n", pos):
+                    pos += 1  # a newline right after the start tag is not content
                 if end > pos:
-                    body = s[pos:end]
+                    body = s[pos:end].replace("\x00", "\ufffd")
                     yield ("raw", unescape(body) if tag in RCDATA else body)
                 pos = end
             elif tag == "plaintext":
@@ -198,8 +223,7 @@ def _attributes(s, pos):
                 m = _UNQUOTED.match(s, pos)
                 value = m.group()
                 pos = m.end()
-            if "&" in value:
-                value = unescape(value)
+            value = unescape_attribute(value).replace("\x00", "\ufffd")
         if name not in attrs:
             attrs[name] = value
 
@@ -210,6 +234,7 @@ class _TreeBuilder:
         self.stack = [self.root]
         self.active = []
         self.form = None
+        self.skip_newline = False
 
     # -- helpers -------------------------------------------------------------
     @property
@@ -482,21 +507,28 @@ class _TreeBuilder:
         for tok in _tokens(html):
             kind = tok[0]
             if kind == "text":
-                if tok[1]:
+                data = tok[1]
+                if self.skip_newline and data.startswith("\n"):
+                    data = data[1:]
+                self.skip_newline = False
+                if data:
                     self.reconstruct()
-                    self.text(tok[1])
+                    self.text(data)
+                continue
             elif kind == "raw":
                 self.text(tok[1])
-            elif kind == "start":
+            self.skip_newline = False
+            if kind == "start":
                 self.start(tok[1], tok[2])
-            else:
+                self.skip_newline = tok[1] in ("pre", "listing")
+            elif kind == "end":
                 self.end(tok[1])
         return self.root
 
 
 def parse(html: str) -> Element:
     """Build the document tree of one page."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "�")
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
     return _TreeBuilder().feed(html)
 
 
