@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webloom.functions.html5 import read_page
 from webloom.operators.links import classify_links
-from webloom.operators.menus import build_menus
+from webloom.operators.menus import build_menus, flatten_nav
 from webloom.operators.pages import extract_images, extract_links, extract_nav_links
 from webloom.plans import pages as P
 
@@ -98,7 +98,7 @@ def test_spark_operators_match_reader(spark):
     assert got == [(1,) + row[:5] for row in read_page(html)[0]]
     nav = extract_nav_links(df).collect()
     assert [r.pos for r in nav] == [0, 1, 2]
-    classified = classify_links(extract_links(df).withColumn("panel_id", F.lit("menu")))
+    classified = classify_links(extract_links(df), panel_id="menu")
     actions = {r.href: (r.is_media, r.action) for r in classified.collect()}
     assert actions["a.jpg"] == (True, "same_window")
     assert actions["#menu"] == (False, "inert")
@@ -111,10 +111,17 @@ def test_spark_operators_match_reader(spark):
 def test_media_rule(spark):
     hrefs = ["a.jpg", "a.mp4", "a.jpeg", "a.JPG", "a.png?x=1", "a.png ", "a.gif\n", None]
     df = spark.createDataFrame([(h,) for h in hrefs], "href string").withColumn("target", F.lit(None).cast("string"))
-    got = classify_links(df.withColumn("panel_id", F.lit("menu"))).collect()
+    got = classify_links(df.withColumn("site_panel", F.lit("menu")), panel_col="site_panel").collect()
     assert [r.is_media for r in got] == [True, True, False, False, False, False, False, False]
 
 
+def test_flatten_nav_matches_array_menus(spark):
+    df = _pages(spark, [(1, 1, NAV), (2, 1, None), (3, 1, '<nav><a href="/q?a=1&amp;b=2">&lt;b&gt;</a></nav>')])
+    from_links = {tuple(r) for r in flatten_nav(extract_nav_links(df), df).collect()}
+    from_arrays = {tuple(r) for r in build_menus(df).collect()}
+    assert from_links == from_arrays
+
+
 def test_menu_format(spark):
     df = _pages(spark, [(1, 1, NAV), (2, 1, None), (3, 1, '<nav><a href="/q?a=1&amp;b=2">&lt;b&gt;</a></nav>')])
     plain = {r.page_id: (r.n_links, r.menu) for r in build_menus(df, escape=False).collect()}

@@ -68,9 +68,26 @@ def first_band(w: Column, bands: list[Band]) -> Column:
     return F.get(band_names(w, bands), 0)
 
 
-def assign_bands(df: DataFrame, col: str, bands: list[Band]) -> DataFrame:
-    """Add ``band``: one row per band holding ``col``; a row in no band (or null) keeps one row with null."""
-    return df.withColumn("band", F.explode_outer(band_names(F.col(col), bands)))
+MAX_LITERAL_BANDS = 10_000
+
+
+def as_band_list(bands: list[Band] | DataFrame) -> list[Band]:
+    """Bands as ``(band, lo, hi)`` tuples; a DataFrame of bands is read once, up to a fixed size."""
+    if isinstance(bands, DataFrame):
+        rows = bands.select("band", "lo", "hi").limit(MAX_LITERAL_BANDS + 1).collect()
+        if len(rows) > MAX_LITERAL_BANDS:
+            raise ValueError(f"more than {MAX_LITERAL_BANDS} bands; use assign_theme_bands with a keyed band table")
+        return [(r.band, r.lo, r.hi) for r in rows]
+    return list(bands)
+
+
+def assign_bands(df: DataFrame, col: str, bands: list[Band] | DataFrame) -> DataFrame:
+    """Add ``band``: one row per band holding ``col``; a row in no band (or null) keeps one row with null.
+
+    ``bands`` is a list of ``(band, lo, hi)`` or a small DataFrame with those
+    columns; either way the set becomes a literal array, so no join is needed.
+    """
+    return df.withColumn("band", F.explode_outer(band_names(F.col(col), as_band_list(bands))))
 
 
 def band_predicate(w: Column, lo: int | None, hi: int | None, op: str) -> Column:
@@ -97,13 +114,13 @@ def band_predicate(w: Column, lo: int | None, hi: int | None, op: str) -> Column
     return cond
 
 
-def filter_by_band(df: DataFrame, col: str, bands: list[Band], band: str, op: str = "eq") -> DataFrame:
+def filter_by_band(df: DataFrame, col: str, bands: list[Band] | DataFrame, band: str, op: str = "eq") -> DataFrame:
     """Keep rows whose ``col`` is in (``eq``), at or above, above, at or below, below, or outside a band.
 
     Null values are dropped. The condition is built from literal bounds, so a
     Parquet scan below it receives it as a pushed filter.
     """
-    found = [(lo, hi) for name, lo, hi in bands if name == band]
+    found = [(lo, hi) for name, lo, hi in as_band_list(bands) if name == band]
     if not found:
         raise ValueError(f"unknown band {band!r}")
     lo, hi = found[0]

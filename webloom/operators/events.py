@@ -24,6 +24,8 @@ Inputs are raw rows; rows with null ``ts`` are dropped and a repeated
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,13 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
+def hold_micros(hold: int | dt.timedelta) -> int:
+    """A hold given as a ``timedelta`` or as whole microseconds, in microseconds."""
+    if isinstance(hold, dt.timedelta):
+        return hold // dt.timedelta(microseconds=1)
+    return int(hold)
+
+
 def swipe_hit(side: str, dx: Column, dy: Column, boundary: float = 20, delta: float = 50) -> Column:
     """Whether a move with offsets ``dx``, ``dy`` (left and up positive) completes a swipe to ``side``."""
     if side == "left":
@@ -116,7 +125,7 @@ def _bursts(rows: DataFrame, key: list[str], hold_us: int, bucket_us: int) -> Da
 def throttle_events(
     events: DataFrame,
     key: str = "view_id",
-    hold_us: int = HOLD_US,
+    hold_us: int | dt.timedelta = HOLD_US,
     keep: tuple[str, ...] = (),
     bucket_us: int = BUCKET_US,
 ) -> DataFrame:
@@ -125,6 +134,7 @@ def throttle_events(
     The hold runs from the last accepted event; a dropped event does not extend
     it, and an event exactly ``hold_us`` later is accepted.
     """
+    hold_us = hold_micros(hold_us)
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
     rows = _bursts(rows, [key], hold_us, bucket_us)
     leaders = rows.where("burst_start").select("event_id", key, "ts", *keep)
@@ -183,13 +193,18 @@ def panel_actions(panel_col: str = "panel_id", all_hides: bool = False) -> Colum
 
 
 def visibility_episodes(
-    events: DataFrame, action: Column, key: str = "view_id", bucket_us: int = BUCKET_US
+    actions: DataFrame, key: str = "view_id", action: Column | None = None, bucket_us: int = BUCKET_US
 ) -> DataFrame:
     """Open-to-close episodes: ``key, open_event_id, opened_at, close_event_id, closed_at, duration_us``.
 
-    ``action`` maps each (deduplicated, ``ts``-bearing) event to ``'show'``,
-    ``'hide'``, ``'toggle'`` or null. An episode still open has null close columns.
+    ``action`` (default: the ``action`` column) maps each event to ``'show'``,
+    ``'hide'``, ``'toggle'`` or null; other values are ignored. Rows with null
+    ``ts`` are dropped and a repeated ``event_id`` counts once. An episode
+    still open has null close columns.
     """
+    events = actions
+    if action is None:
+        action = F.when(F.col("action").isin("show", "hide", "toggle"), F.col("action"))
     rows = events.where(F.col("ts").isNotNull()).withColumn("_action", action)
     rows = rows.where(F.col("_action").isNotNull()).select(key, "event_id", "ts", "_action")
     rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us, dedupe="event_id")
@@ -262,7 +277,7 @@ def _fold_lightbox(evs: Column, shown: bool, hold_us: int) -> Column:
     return F.aggregate(evs, init, step)
 
 
-def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
+def lightbox_steps(events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
     """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status``.
 
     ``status`` is ``accepted``, ``locked`` (less than ``hold_us`` after the
@@ -270,6 +285,7 @@ def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = B
     image is shown). A gallery starts closed; rejected attempts set no lock.
     """
     key = ["view_id", "gallery_ix"]
+    hold_us = hold_micros(hold_us)
     rows = _bursts(lightbox_attempts(events), key, hold_us, bucket_us)
     bursts = rows.groupBy(*key, "burst").agg(
         F.min(F.struct("ts", "event_id")).alias("first"),
@@ -292,7 +308,7 @@ def lightbox_steps(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = B
     return bursts.select(*key, F.inline(chosen))
 
 
-def lightbox_views(events: DataFrame, hold_us: int = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
+def lightbox_views(events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
     """One row per accepted open: ``view_id, gallery_ix, open_event_id, opened_at, href, closed_at, dwell_us, page_id``.
 
     ``closed_at`` is the time of the gallery's next accepted attempt (a close,

@@ -37,10 +37,17 @@ def link_action(href: Column, target: Column, panel_id: Column) -> Column:
     )
 
 
-def classify_links(links: DataFrame, panel_col: str = "panel_id") -> DataFrame:
-    """Add ``is_media`` and ``action`` to link rows that carry the site's panel id in ``panel_col``."""
+def classify_links(links: DataFrame, panel_id: str | None = None, panel_col: str | None = None) -> DataFrame:
+    """Add ``is_media`` and ``action`` to link rows (``href``, ``target``).
+
+    The panel id whose self-link does nothing is either one literal
+    ``panel_id`` for all rows, or read per row from the column ``panel_col``
+    (for link rows joined to their site); with neither, only missing, empty
+    and ``#`` hrefs are inert.
+    """
+    panel = F.col(panel_col) if panel_col else F.lit(panel_id).cast("string")
     return links.withColumn("is_media", is_media(F.col("href"))).withColumn(
-        "action", link_action(F.col("href"), F.col("target"), F.col(panel_col))
+        "action", link_action(F.col("href"), F.col("target"), panel)
     )
 
 

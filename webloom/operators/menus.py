@@ -57,3 +57,22 @@ def build_menus(pages: DataFrame, escape: bool = True, keep: tuple[str, ...] = (
     facts = read_pages(pages, keep=keep)
     n_links, menu = menu_columns(F.col("links"), escape)
     return facts.select(*keep, n_links, menu)
+
+
+def flatten_nav(links: DataFrame, pages: DataFrame, escape: bool = True) -> DataFrame:
+    """``(page_id, n_links, menu)`` for every page of ``pages`` from a table of its nav links.
+
+    ``links`` has ``page_id, pos, depth, href, target, text``; a page's links
+    are gathered in ``pos`` order (one page's links are bounded by its size)
+    and pages without links get ``n_links = 0`` and ``''``. When the links come
+    from the same pages, :func:`build_menus` gives the same result without the
+    grouping shuffle.
+    """
+    item = F.struct("pos", "depth", "href", "target", "text", F.lit(True).alias("in_nav"))
+    grouped = links.groupBy("page_id").agg(F.array_sort(F.collect_list(item)).alias("links"))
+    n_links, menu = menu_columns(F.col("links"), escape)
+    per_page = grouped.select("page_id", n_links, menu)
+    out = pages.select("page_id").join(per_page, "page_id", "left")
+    return out.select(
+        "page_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("menu", F.lit("")).alias("menu")
+    )

@@ -23,12 +23,19 @@ ROWS_PER_BUCKET = 200_000
 
 
 def pin_rows(
-    df: DataFrame, group: str, pos: str, pinned: str, tie: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame,
+    group: str,
+    pos: str,
+    pinned: str,
+    tie: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``new_pos`` (from 1): pinned rows first in reverse order, then the rest in order.
 
-    Rows are ordered by ``(pos, tie)`` within ``group``; a null ``pinned`` is false.
+    Rows are ordered by ``(pos, tie)`` within ``group`` (``pos`` alone must then
+    be unique per group); a null ``pinned`` is false.
     """
+    tie = tie or pos
     df = df.withColumn("_pin", F.coalesce(F.col(pinned), F.lit(False)))
     stats = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),

@@ -163,9 +163,17 @@ def nav_links_of(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """Every anchor of every page with its order, list depth, href, target and text."""
-    return links_of(read_pages(pages))
+def extract_links(pages: DataFrame, within: str | None = None) -> DataFrame:
+    """Every anchor of every page with its order, list depth, href, target and text.
+
+    ``within='nav'`` keeps only anchors inside a ``nav`` element and numbers
+    them among themselves, as calling the menu helper on the nav does.
+    """
+    if within is None:
+        return links_of(read_pages(pages))
+    if within != "nav":
+        raise ValueError(f"unknown root element {within!r}; expected None or 'nav'")
+    return nav_links_of(read_pages(pages))
 
 
 def extract_nav_links(pages: DataFrame) -> DataFrame:

@@ -135,12 +135,12 @@ def _panel_rows(spark: SparkSession, root: str, all_hides: bool) -> DataFrame:
 
 def panel_visibility_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Open-to-close episodes of the slide-out panel with the default options."""
-    return visibility_episodes(_panel_rows(spark, root, False), panel_actions(all_hides=False))
+    return visibility_episodes(_panel_rows(spark, root, False), action=panel_actions(all_hides=False))
 
 
 def panel_visibility_all_hides(spark: SparkSession, root: str) -> DataFrame:
     """Panel episodes when link clicks, Escape and left swipes also close the panel."""
-    return visibility_episodes(_panel_rows(spark, root, True), panel_actions(all_hides=True))
+    return visibility_episodes(_panel_rows(spark, root, True), action=panel_actions(all_hides=True))
 
 
 def episode_duration_histogram(spark: SparkSession, root: str) -> DataFrame:

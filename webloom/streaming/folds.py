@@ -87,6 +87,12 @@ def _make_func(fold: Fold) -> Callable:
     return func
 
 
+def on_time(df: DataFrame) -> DataFrame:
+    """Rows with an event time that arrived at most an hour after it."""
+    lag = F.unix_micros("received_at") - F.unix_micros("ts")
+    return df.where(F.col("ts").isNotNull() & (lag <= LATE_US))
+
+
 def apply_fold(rows: DataFrame, fold: Fold) -> DataFrame:
     """Run ``fold`` per key over a stream that has a watermark on ``received_at``.
 
@@ -109,26 +115,32 @@ def apply_fold(rows: DataFrame, fold: Fold) -> DataFrame:
     return out.select(*[times.get(f.name, F.col(f.name)) for f in fold.output.fields])
 
 
+def _keyed(key: str, fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([T.StructField(key, T.LongType()), *fields])
+
+
 class SwipeFold(Fold):
     """Left (or other) swipes from the latest touch start; see :func:`webloom.operators.events.detect_swipes`."""
 
     key = ["view_id"]
     columns = ["event_type", "x", "y"]
-    output = T.StructType(
+    output = _keyed(
+        "view_id",
         [
-            T.StructField("view_id", T.LongType()),
             T.StructField("start_event_id", T.LongType()),
             T.StructField("event_id", T.LongType()),
             T.StructField("ts", T.LongType()),
             T.StructField("side", T.StringType()),
             T.StructField("dx", T.DoubleType()),
             T.StructField("dy", T.DoubleType()),
-        ]
+        ],
     )
     times = ("ts",)
 
-    def __init__(self, side: str = "left", boundary: float = 20, delta: float = 50):
+    def __init__(self, side: str = "left", boundary: float = 20, delta: float = 50, key: str = "view_id"):
         self.side, self.boundary, self.delta = side, boundary, delta
+        self.key = [key]
+        self.output = _keyed(key, list(SwipeFold.output.fields[1:]))
 
     def hit(self, dx: float, dy: float) -> bool:
         b, d = self.boundary, self.delta
@@ -164,8 +176,11 @@ class ThrottleFold(Fold):
     )
     times = ("ts",)
 
-    def __init__(self, hold_us: int = 600_000):
+    def __init__(self, hold_us: int = 600_000, key: str = "view_id"):
         self.hold_us = hold_us
+        self.key = [key]
+        fields = list(ThrottleFold.output.fields)
+        self.output = T.StructType([fields[0], T.StructField(key, T.LongType()), fields[2]])
 
     def step(self, key, carry, row):
         if carry is None or row["ts_us"] - carry >= self.hold_us:
@@ -174,7 +189,7 @@ class ThrottleFold(Fold):
 
 
 class EpisodeFold(Fold):
-    """Panel open-to-close episodes from ``act`` (``toggle`` or ``hide``); emitted when they close."""
+    """Open-to-close episodes from ``act`` (``show``, ``hide`` or ``toggle``); emitted when they close."""
 
     key = ["view_id"]
     columns = ["act"]
@@ -190,10 +205,14 @@ class EpisodeFold(Fold):
     )
     times = ("opened_at", "closed_at")
 
+    def __init__(self, key: str = "view_id"):
+        self.key = [key]
+        self.output = _keyed(key, list(EpisodeFold.output.fields[1:]))
+
     def step(self, key, carry, row):
         act = row["act"]
         if carry is None:
-            return ([row["event_id"], row["ts_us"]] if act == "toggle" else None), []
+            return ([row["event_id"], row["ts_us"]] if act in ("toggle", "show") else None), []
         if act in ("toggle", "hide"):
             open_id, opened = carry
             out = (key[0], open_id, opened, row["event_id"], row["ts_us"], row["ts_us"] - opened)
