@@ -64,3 +64,26 @@ def test_lightbox(spark, folder):
         sum(1 for s in steps.values() if s == "locked"),
         sum(1 for s in steps.values() if s == "idle"),
     )
+
+
+def test_device_classes(spark):
+    from webloom.plans.events import device_classes
+
+    # Made-up user agents for the test.
+    uas = [
+        "Mozilla/5.0 (PhoneOS 17_2; rv:99.0) Ferrobrowse/8.3",
+        "Mozilla/5.0 (Linux x86_64; rv:83.0) Lanternview/5.9 ext-a/1",
+        "Mozilla/5.0 (Kiosk 4.2; rv:71.0) Quillfox/33.7",
+        "curl/8.0",
+        None,
+    ]
+    df = spark.createDataFrame([(u,) for u in uas], "ua string")
+    b, o, m = device_classes(F.col("ua"))
+    got = [tuple(r) for r in df.select(b, o, m).collect()]
+    assert got == [
+        ("ferrobrowse", "phoneos", True),
+        ("lanternview", "linux-x86_64", False),
+        ("quillfox", "kiosk", False),
+        ("other", "other", False),
+        ("unknown", "unknown", False),
+    ]

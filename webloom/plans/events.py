@@ -321,32 +321,38 @@ def approx_daily_sessions_by_site(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("site_id", "day", F.hll_sketch_estimate("sketch").alias("sessions"))
 
 
-# Browser families by user-agent token, checked in this order (Edge and Opera
-# also carry "Chrome"; Chrome also carries "Safari").
-BROWSERS = [
-    ("edge", r"Edg(e|A|iOS)?/"),
-    ("opera", r"OPR/|Opera"),
-    ("firefox", r"Firefox/|FxiOS/"),
-    ("chrome", r"Chrome/|CriOS/"),
-    ("safari", r"Safari/"),
-    ("ie", r"MSIE |Trident/"),
-]
-MOBILE = r"(?i)Mobi|Android|iPhone|iPad|iPod|Windows Phone|BlackBerry|BB10"
+# Platforms that count as mobile devices when their name contains one of these words.
+MOBILE_PLATFORM = r"(?i)\b(phone|tablet|mobile|android|ios|ipad|iphone)"
+
+
+def device_classes(user_agent: Column) -> tuple[Column, Column, Column]:
+    """``(browser, os, mobile)`` read from a user agent, like the classes browser detection puts on the body.
+
+    The browser is the product name after the platform comment (``Mozilla/5.0
+    (Platform 1.2; rv:9) Product/3.4`` gives ``product``), the os is the
+    platform name without its version, and mobile means a phone or tablet
+    platform. A missing user agent gives ``unknown`` for both names.
+    """
+    browser = F.lower(F.regexp_extract(user_agent, r"\)\s*([A-Za-z][A-Za-z0-9_-]*)/", 1))
+    platform = F.regexp_extract(user_agent, r"\(([^;)]*)", 1)
+    platform = F.regexp_replace(F.trim(platform), r"\s+[0-9][0-9._]*$", "")
+    os_name = F.regexp_replace(F.lower(platform), r"\s+", "-")
+    missing = user_agent.isNull()
+    return (
+        F.when(missing, "unknown").when(browser == "", "other").otherwise(browser),
+        F.when(missing, "unknown").when(os_name == "", "other").otherwise(os_name),
+        F.coalesce(platform.rlike(MOBILE_PLATFORM), F.lit(False)),
+    )
 
 
 def device_class_by_user_agent(spark: SparkSession, root: str) -> DataFrame:
-    """Share of page views per browser family and mobile flag, from each view's user agent."""
+    """Page views per browser, platform and mobile flag, with their share of all views."""
     ua = events(spark, root).select("view_id", "user_agent")
     per_view = ua.groupBy("view_id").agg(F.first("user_agent", ignorenulls=True).alias("ua"))
-    browser = F.lit("other")
-    for name, pattern in reversed(BROWSERS):
-        browser = F.when(F.col("ua").rlike(pattern), name).otherwise(browser)
-    per_view = per_view.select(
-        F.when(F.col("ua").isNull(), "unknown").otherwise(browser).alias("browser"),
-        F.coalesce(F.col("ua").rlike(MOBILE), F.lit(False)).alias("mobile"),
-    )
-    counts = per_view.groupBy("browser", "mobile").agg(F.count(F.lit(1)).alias("views"))
-    # At most one row per browser family and mobile flag: one window over all of them is cheap.
+    browser, os_name, mobile = device_classes(F.col("ua"))
+    per_view = per_view.select(browser.alias("browser"), os_name.alias("os"), mobile.alias("mobile"))
+    counts = per_view.groupBy("browser", "os", "mobile").agg(F.count(F.lit(1)).alias("views"))
+    # One row per browser, platform and flag: a window over all of them is cheap.
     return counts.withColumn("share", F.col("views") / F.sum("views").over(Window.partitionBy()))
 
 
