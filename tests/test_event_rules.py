@@ -87,3 +87,62 @@ def test_device_classes(spark):
         ("other", "other", False),
         ("unknown", "unknown", False),
     ]
+
+
+def test_throttle_across_many_chunks(spark):
+    import datetime as dt
+    import random
+
+    from webloom.operators.events import throttle_events
+
+    # Made-up click stream: long bursts (gaps under the hold), ties, and a few pauses.
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, t, eid = [], 0, 0
+    for view in (1, 2):
+        for _ in range(400):
+            t += rng.choice([0, 50, 120, 300, 550, 550, 599, 600, 2500])
+            eid += 1
+            rows.append((eid, view, t0 + dt.timedelta(milliseconds=t)))
+    df = spark.createDataFrame(rows, "event_id long, view_id long, ts timestamp")
+    got = throttle_events(df, "view_id", 600_000, chunk_us=1_000_000, bucket_us=700_000)
+    expected = set()
+    for view in (1, 2):
+        last = None
+        for e, v, ts in sorted((r for r in rows if r[1] == view), key=lambda r: (r[2], r[0])):
+            us = int(ts.timestamp() * 1_000_000)
+            if last is None or us - last >= 600_000:
+                expected.add(e)
+                last = us
+    assert sorted(r.event_id for r in got.collect()) == sorted(expected)
+
+
+def test_lightbox_across_many_chunks(spark):
+    import datetime as dt
+    import random
+
+    from webloom.operators.events import lightbox_steps
+
+    # Made-up gallery attempts: opens, clicks and Escape on the open image, in long dense runs.
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, t, eid = [], 0, 0
+    for view, gallery in ((1, 0), (1, 1), (2, None)):
+        for _ in range(300):
+            t += rng.choice([0, 40, 150, 300, 450, 599, 600, 700, 3000])
+            eid += 1
+            kind = rng.choice(["open", "open", "click", "esc"])
+            area = "gallery" if kind == "open" else "modal"
+            rows.append({
+                "event_id": eid, "view_id": view, "gallery_ix": gallery, "page_id": 5,
+                "event_type": "keypress" if kind == "esc" else "click", "area": area,
+                "href": "/m/a.jpg" if kind == "open" else None, "key_code": 27 if kind == "esc" else None,
+                "ts": t0 + dt.timedelta(milliseconds=t),
+            })
+    schema = "event_id long, view_id long, gallery_ix int, page_id long, event_type string, area string, href string, key_code int, ts timestamp"
+    df = spark.createDataFrame([tuple(r[c] for c in ("event_id", "view_id", "gallery_ix", "page_id", "event_type", "area", "href", "key_code", "ts")) for r in rows], schema)
+    got = {r.event_id: r.status for r in lightbox_steps(df, chunk_us=1_000_000, bucket_us=900_000).collect()}
+    for r in rows:
+        r["us"] = int(r["ts"].timestamp() * 1_000_000)
+    _, expected = seq.lightbox(sorted(rows, key=lambda r: (r["us"], r["event_id"])))
+    assert got == expected

@@ -9,14 +9,14 @@ as small per-burst folds where the rule really is a fold:
   value); the first qualifying move of each start is the swipe.
 - throttle: an event at least ``hold`` after its predecessor is always
   accepted, so events split into independent bursts; each burst is folded
-  with ``aggregate`` from its first event.
+  with ``aggregate`` from its first event, a minute at a time.
 - panel episodes: the state after each event is the last hide flipped once per
   toggle since (:func:`webloom.operators.ordered.toggle_state`); each open is
   paired with the next close.
-- lightbox: attempts split into bursts the same way; each burst is folded
-  twice (entering with an image shown and without), and the entering state of
-  each burst is a two-state switch over bursts, because a burst either sets the
-  state, keeps it or flips it.
+- lightbox: attempts split into bursts and chunks the same way; each burst is
+  chained through its chunks twice (entering with an image shown and
+  without), and the entering state of each burst is a two-state switch over
+  bursts, because a burst either sets the state, keeps it or flips it.
 
 Inputs are raw rows; rows with null ``ts`` are dropped and a repeated
 ``event_id`` counts once.
@@ -122,49 +122,95 @@ def _bursts(rows: DataFrame, key: list[str], hold_us: int, bucket_us: int) -> Da
     return rows.drop("_prev")
 
 
+CHUNK_US = 60_000_000  # bursts are folded in one-minute chunks
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join on ``on`` where a null key matches a null key (a key of its own)."""
+    cond = [left[c].eqNullSafe(right[c]) for c in on]
+    extra = [c for c in right.columns if c not in on]
+    return left.join(right, cond).select(left["*"], *[right[c] for c in extra])
+
+
 def throttle_events(
     events: DataFrame,
     key: str = "view_id",
     hold_us: int | dt.timedelta = HOLD_US,
     keep: tuple[str, ...] = (),
     bucket_us: int = BUCKET_US,
+    chunk_us: int = CHUNK_US,
 ) -> DataFrame:
     """Accepted events ``event_id, key, ts`` (plus ``keep`` columns): keep one, then drop the key's events until ``hold_us`` has passed.
 
     The hold runs from the last accepted event; a dropped event does not extend
     it, and an event exactly ``hold_us`` later is accepted.
+
+    Bursts (runs of events less than ``hold_us`` apart) are independent and
+    start with an accepted event. A burst is cut into chunks of ``chunk_us``;
+    the first accepted event of a chunk is one of its few events in the first
+    ``hold_us`` (or the first after that), so each chunk is folded once from
+    every such entry, and the chunks of a burst are chained through those
+    entry-to-exit maps. No array holds more than one chunk of events.
     """
     hold_us = hold_micros(hold_us)
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
     rows = _bursts(rows, [key], hold_us, bucket_us)
-    leaders = rows.where("burst_start").select("event_id", key, "ts", *keep)
-    # Each burst starts unlocked at its first event; the rest of the burst is folded.
     rows = ordered_scan(
         rows, [key], "ts", "event_id", {"lead_us": ("last", F.when(F.col("burst_start"), _micros("ts")))}, bucket_us
     )
-    tail = rows.where(~F.col("burst_start"))
-    groups = tail.groupBy(key, "burst", "lead_us").agg(
-        F.array_sort(F.collect_list(F.struct(_micros("ts").alias("us"), "event_id", "ts", *keep))).alias("evs")
+    rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
+    item = F.struct(_micros("ts").alias("us"), "event_id", "ts", *keep)
+    events_by_chunk = rows.groupBy(key, "burst", "lead_us", "chunk").agg(
+        F.array_sort(F.collect_list(item)).alias("evs")
     )
-    kept_fields = [T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType())]
-    kept_type = T.ArrayType(T.StructType(kept_fields + [tail.schema[c] for c in keep]))
-    init = F.struct(F.col("lead_us").alias("last"), F.array().cast(kept_type).alias("kept"))
-    folded = groups.select(
-        key,
-        F.aggregate(
-            "evs",
+    chunks = events_by_chunk
+
+    kept_type = T.ArrayType(T.StructType([rows.schema["event_id"], rows.schema["ts"]] + [rows.schema[c] for c in keep]))
+    start_us = F.col("lead_us") + F.col("chunk") * F.lit(chunk_us)
+    early = F.size(F.filter("evs", lambda e: e["us"] < start_us + hold_us))
+    n_entries = F.when(F.col("chunk") == 0, 1).otherwise(F.least(early + 1, F.size("evs")))
+
+    def kept(e):
+        return F.struct(e["event_id"], e["ts"], *[e[c] for c in keep])
+
+    def fold_from(entry, j):
+        init = F.struct(entry["us"].alias("last"), F.array(kept(entry)).cast(kept_type).alias("kept"))
+        later = F.slice("evs", j + 2, F.greatest(F.size("evs"), F.lit(1)))
+        out = F.aggregate(
+            later,
             init,
             lambda acc, e: F.when(
                 e["us"] - acc["last"] >= hold_us,
-                F.struct(
-                    e["us"].alias("last"),
-                    F.array_append(acc["kept"], F.struct(e["event_id"], e["ts"], *[e[c] for c in keep])).alias("kept"),
-                ),
+                F.struct(e["us"].alias("last"), F.array_append(acc["kept"], kept(e)).alias("kept")),
             ).otherwise(acc),
-        )["kept"].alias("kept"),
+        )
+        return F.struct(entry["event_id"].alias("id"), entry["us"].alias("us"), out["last"].alias("exit"), out["kept"].alias("kept"))
+
+    chunks = chunks.select(key, "burst", "chunk", F.transform(F.slice("evs", 1, n_entries), fold_from).alias("entries"))
+    maps = chunks.select(
+        key, "burst", F.struct("chunk", F.transform("entries", lambda x: F.struct(x["id"], x["us"], x["exit"])).alias("m")).alias("c")
     )
-    accepted = folded.select(key, F.inline("kept")).select("event_id", key, "ts", *keep)
-    return leaders.unionByName(accepted)
+    per_burst = maps.groupBy(key, "burst").agg(F.array_sort(F.collect_list("c")).alias("chunks"))
+    pick_type = T.ArrayType(T.StructType([T.StructField("chunk", T.LongType()), T.StructField("id", T.LongType())]))
+
+    def step(acc, ch):
+        eligible = F.filter(ch["m"], lambda x: x["us"] >= acc["exit"] + hold_us)
+        pick = F.when(ch["chunk"] == 0, F.get(ch["m"], 0)).otherwise(F.get(eligible, 0))
+        return F.struct(
+            F.coalesce(pick["exit"], acc["exit"]).alias("exit"),
+            F.when(pick.isNull(), acc["picks"])
+            .otherwise(F.array_append(acc["picks"], F.struct(ch["chunk"].alias("chunk"), pick["id"].alias("id"))))
+            .alias("picks"),
+        )
+
+    init = F.struct(F.lit(None).cast("long").alias("exit"), F.array().cast(pick_type).alias("picks"))
+    picks = per_burst.select(key, "burst", F.inline(F.aggregate("chunks", init, step)["picks"]))
+    # Fold each chunk once more, from its chosen entry only.
+    chosen = _join_null_safe(events_by_chunk, picks, [key, "burst", "chunk"])
+    at = F.array_position(F.transform("evs", lambda e: e["event_id"]), F.col("id")).cast("int") - 1
+    entry = F.get("evs", at)
+    accepted = chosen.select(key, F.inline(fold_from(entry, at)["kept"]))
+    return accepted.select("event_id", key, "ts", *keep)
 
 
 def panel_actions(panel_col: str = "panel_id", all_hides: bool = False) -> Column:
@@ -250,13 +296,7 @@ _STEP = T.StructType(
 )
 
 
-def _fold_lightbox(evs: Column, shown: bool, hold_us: int) -> Column:
-    init = F.struct(
-        F.lit(None).cast("long").alias("lock"),
-        F.lit(shown).alias("shown"),
-        F.array().cast(T.ArrayType(_STEP)).alias("steps"),
-    )
-
+def _lightbox_step(hold_us: int):
     def step(acc, e):
         locked = acc["lock"].isNotNull() & (e["us"] - acc["lock"] < hold_us)
         status = (
@@ -269,43 +309,128 @@ def _fold_lightbox(evs: Column, shown: bool, hold_us: int) -> Column:
         return F.struct(
             F.when(ok, e["us"]).otherwise(acc["lock"]).alias("lock"),
             F.when(ok, e["kind"] == "open").otherwise(acc["shown"]).alias("shown"),
-            F.array_append(
-                acc["steps"], F.struct(e["event_id"], e["ts"], e["kind"], e["href"], e["page_id"], status.alias("status"))
-            ).alias("steps"),
+            F.array_append(acc["steps"], _as_step(e, status)).alias("steps"),
         )
 
-    return F.aggregate(evs, init, step)
+    return step
+
+
+def _as_step(e, status: Column) -> Column:
+    return F.struct(e["event_id"], e["ts"], e["kind"], e["href"], e["page_id"], status.alias("status"))
 
 
-def lightbox_steps(events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
+def _fold_chunk(evs: Column, at: Column, shown: Column, hold_us: int) -> Column:
+    """Fold a chunk's attempts from position ``at`` (unlocked) with the image ``shown`` or not.
+
+    Attempts before ``at`` came within the hold of an earlier accepted one and
+    are locked. Gives ``struct(lock, shown, steps)``; ``lock`` is the last
+    accepted time in the chunk, or null.
+    """
+    before = F.transform(F.slice(evs, 1, at), lambda e: _as_step(e, F.lit("locked")))
+    init = F.struct(F.lit(None).cast("long").alias("lock"), shown.alias("shown"), before.cast(T.ArrayType(_STEP)).alias("steps"))
+    rest = F.slice(evs, at + 1, F.greatest(F.size(evs), F.lit(1)))
+    return F.aggregate(rest, init, _lightbox_step(hold_us))
+
+
+def lightbox_steps(
+    events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US, chunk_us: int = CHUNK_US
+) -> DataFrame:
     """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status``.
 
     ``status`` is ``accepted``, ``locked`` (less than ``hold_us`` after the
     gallery's last accepted attempt) or ``idle`` (an unlocked close while no
     image is shown). A gallery starts closed; rejected attempts set no lock.
+
+    Attempts split into bursts (gaps under ``hold_us``), and bursts into chunks
+    of ``chunk_us``, as in :func:`throttle_events`. Each chunk is folded from
+    each possible entry (an attempt near its start, with or without an image
+    shown); each burst is chained through its chunks from both entering
+    states, which shows whether it sets, keeps or flips the state; and the
+    entering state of every burst follows from those effects
+    (:func:`webloom.operators.ordered.toggle_state`).
     """
     key = ["view_id", "gallery_ix"]
     hold_us = hold_micros(hold_us)
     rows = _bursts(lightbox_attempts(events), key, hold_us, bucket_us)
-    bursts = rows.groupBy(*key, "burst").agg(
-        F.min(F.struct("ts", "event_id")).alias("first"),
-        F.array_sort(
-            F.collect_list(F.struct(_micros("ts").alias("us"), "event_id", "ts", "kind", "href", "page_id"))
-        ).alias("evs"),
+    rows = ordered_scan(
+        rows, key, "ts", "event_id", {"lead_us": ("last", F.when(F.col("burst_start"), _micros("ts")))}, bucket_us
     )
-    bursts = bursts.select(
+    rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
+    item = F.struct(_micros("ts").alias("us"), "event_id", "ts", "kind", "href", "page_id")
+    by_chunk = rows.groupBy(*key, "burst", "lead_us", "chunk").agg(F.array_sort(F.collect_list(item)).alias("evs"))
+
+    start_us = F.col("lead_us") + F.col("chunk") * F.lit(chunk_us)
+    early = F.size(F.filter("evs", lambda e: e["us"] < start_us + hold_us))
+    n_entries = F.when(F.col("chunk") == 0, 1).otherwise(F.least(early + 1, F.size("evs")))
+    entries = F.slice(F.transform("evs", lambda e, i: F.struct(i.alias("at"), e["us"].alias("us"))), 1, n_entries)
+
+    def outcomes(shown: bool):
+        def one(c):
+            r = _fold_chunk(F.col("evs"), c["at"], F.lit(shown), hold_us)
+            return F.struct(c["at"], c["us"], F.lit(shown).alias("entry_shown"), r["lock"], r["shown"])
+
+        return F.transform(entries, one)
+
+    maps = by_chunk.select(
         *key,
-        F.col("first.ts").alias("ts"),
-        F.col("first.event_id").alias("event_id"),
-        _fold_lightbox(F.col("evs"), False, hold_us).alias("from_closed"),
-        _fold_lightbox(F.col("evs"), True, hold_us).alias("from_shown"),
+        "burst",
+        F.get("evs", 0).alias("first"),
+        F.struct("chunk", F.concat(outcomes(False), outcomes(True)).alias("m")).alias("c"),
+    )
+    per_burst = maps.groupBy(*key, "burst").agg(
+        F.min(F.when(F.col("c.chunk") == 0, F.struct(F.col("first.ts").alias("ts"), F.col("first.event_id").alias("event_id")))).alias("first"),
+        F.array_sort(F.collect_list("c")).alias("chunks"),
+    )
+    pick_type = T.ArrayType(
+        T.StructType(
+            [
+                T.StructField("chunk", T.LongType()),
+                T.StructField("at", T.IntegerType()),
+                T.StructField("entry_shown", T.BooleanType()),
+            ]
+        )
+    )
+
+    def chain(shown: bool) -> Column:
+        def step(acc, ch):
+            fits = F.filter(
+                ch["m"],
+                lambda x: (x["entry_shown"] == acc["shown"])
+                & (acc["lock"].isNull() | (x["us"] >= acc["lock"] + hold_us)),
+            )
+            pick = F.get(fits, 0)
+            chosen = F.struct(
+                ch["chunk"].alias("chunk"),
+                F.coalesce(pick["at"], F.lit(-1)).alias("at"),
+                acc["shown"].alias("entry_shown"),
+            )
+            return F.struct(
+                F.coalesce(pick["lock"], acc["lock"]).alias("lock"),
+                F.coalesce(pick["shown"], acc["shown"]).alias("shown"),
+                F.array_append(acc["picks"], chosen).alias("picks"),
+            )
+
+        init = F.struct(
+            F.lit(None).cast("long").alias("lock"), F.lit(shown).alias("shown"), F.array().cast(pick_type).alias("picks")
+        )
+        return F.aggregate("chunks", init, step)
+
+    bursts = per_burst.select(
+        *key, F.col("first.ts").alias("ts"), F.col("first.event_id").alias("event_id"),
+        chain(False).alias("from_closed"), chain(True).alias("from_shown"), "burst",
     )
     # A burst maps the entering state to its leaving state: a constant, the identity or a flip.
-    h, s = F.col("from_closed.shown"), F.col("from_shown.shown")
-    effect = F.when(h == s, F.when(h, "show").otherwise("hide")).when(h, "toggle")
+    h, s_ = F.col("from_closed.shown"), F.col("from_shown.shown")
+    effect = F.when(h == s_, F.when(h, "show").otherwise("hide")).when(h, "toggle")
     bursts = toggle_state(bursts, key, "ts", "event_id", effect, bucket_us)
-    chosen = F.when(F.col("shown_before"), F.col("from_shown.steps")).otherwise(F.col("from_closed.steps"))
-    return bursts.select(*key, F.inline(chosen))
+    picks = F.when(F.col("shown_before"), F.col("from_shown.picks")).otherwise(F.col("from_closed.picks"))
+    chosen = bursts.select(*key, "burst", F.inline(picks))
+    # Fold each chunk once more, from its chosen entry only (at -1: every attempt is locked).
+    joined = _join_null_safe(by_chunk, chosen, [*key, "burst", "chunk"])
+    steps = F.when(
+        F.col("at") < 0, F.transform("evs", lambda e: _as_step(e, F.lit("locked")))
+    ).otherwise(_fold_chunk(F.col("evs"), F.col("at"), F.col("entry_shown"), hold_us)["steps"])
+    return joined.select(*key, F.inline(steps))
 
 
 def lightbox_views(events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
