@@ -107,19 +107,21 @@ def detect_swipes(
 
 
 def _bursts(rows: DataFrame, key: list[str], hold_us: int, bucket_us: int) -> DataFrame:
-    """Number the bursts of each key: a burst starts at an event ``hold_us`` or more after its predecessor.
+    """Mark bursts of each key: a burst starts at an event ``hold_us`` or more after its predecessor.
 
-    Rows are deduplicated on ``event_id`` on the way.
+    Adds ``burst_start`` and ``lead_us``, the start time of the row's burst in
+    microseconds, which also identifies the burst within its key. Rows are
+    deduplicated on ``event_id`` on the way.
     """
     rows = ordered_scan(
         rows, key, "ts", "event_id", {"_prev": ("last_before", F.col("ts"))}, bucket_us, dedupe="event_id"
     )
     starts = F.col("_prev").isNull() | ((_micros("ts") - _micros("_prev")) >= hold_us)
-    rows = rows.withColumn("burst_start", starts)
-    rows = ordered_scan(
-        rows, key, "ts", "event_id", {"burst": ("sum", F.col("burst_start").cast("long"))}, bucket_us
+    rows = rows.withColumn("burst_start", starts).drop("_prev")
+    lead = F.when(F.col("burst_start"), _micros("ts"))
+    return ordered_scan(rows, key, "ts", "event_id", {"lead_us": ("last", lead)}, bucket_us).withColumn(
+        "burst", F.col("lead_us")
     )
-    return rows.drop("_prev")
 
 
 CHUNK_US = 60_000_000  # bursts are folded in one-minute chunks
@@ -155,9 +157,6 @@ def throttle_events(
     hold_us = hold_micros(hold_us)
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
     rows = _bursts(rows, [key], hold_us, bucket_us)
-    rows = ordered_scan(
-        rows, [key], "ts", "event_id", {"lead_us": ("last", F.when(F.col("burst_start"), _micros("ts")))}, bucket_us
-    )
     rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
     item = F.struct(_micros("ts").alias("us"), "event_id", "ts", *keep)
     events_by_chunk = rows.groupBy(key, "burst", "lead_us", "chunk").agg(
@@ -352,9 +351,6 @@ def lightbox_steps(
     key = ["view_id", "gallery_ix"]
     hold_us = hold_micros(hold_us)
     rows = _bursts(lightbox_attempts(events), key, hold_us, bucket_us)
-    rows = ordered_scan(
-        rows, key, "ts", "event_id", {"lead_us": ("last", F.when(F.col("burst_start"), _micros("ts")))}, bucket_us
-    )
     rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
     item = F.struct(_micros("ts").alias("us"), "event_id", "ts", "kind", "href", "page_id")
     by_chunk = rows.groupBy(*key, "burst", "lead_us", "chunk").agg(F.array_sort(F.collect_list(item)).alias("evs"))

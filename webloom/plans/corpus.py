@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from webloom.functions.urls import resolve
 from webloom.operators.menus import build_menus
 from webloom.operators.pages import nav_links_of, read_pages
-from webloom.sources.storage import cut_lineage, output_path, shared_dir, write_table
+from webloom.sources.storage import cut_lineage, latest_version, output_path, shared_dir, write_table
 from webloom.sources.tables import read_table
 from webloom.plans.events import clicks
 
@@ -88,29 +88,15 @@ def merge_latest_menus(current: DataFrame | None, batch: DataFrame) -> DataFrame
     return best.select("url", "b.page_id", "b.fetched_at", "b.n_links", "b.menu")
 
 
-def menu_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a versioned table folder, oldest first."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and fs.exists(
-        jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
-
-
 def upsert_menu_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned menu table at ``table`` and return the new version.
+    """Merge ``batch`` into the menu table at ``table`` and return the merged table.
 
-    Each merge writes a new ``version=N`` folder and never rewrites the one it
-    reads, so a failed merge leaves the previous version intact.
+    The merge reads the newest version and writes the result as a new one, so
+    a failed merge leaves the previous version in place.
     """
-    versions = menu_versions(spark, table)
-    current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
-    merged = merge_latest_menus(current, batch)
-    nxt = (versions[-1] + 1) if versions else 1
-    return write_table(merged, f"{table}/version={nxt}")
+    latest = latest_version(spark, table)
+    current = spark.read.parquet(latest) if latest else None
+    return write_table(merge_latest_menus(current, batch), table)
 
 
 def nav_menu_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,8 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_sites(spark: SparkSession, root: str) -> DataFrame:
-    """``page_id -> site_id, panel_id, theme_id`` for every crawled page."""
-    pages = read_table(spark, root, "site_pages").select("page_id", "site_id").dropDuplicates(["page_id"])
+    """``page_id -> site_id, panel_id, theme_id`` for every crawled page (page ids are unique)."""
+    pages = read_table(spark, root, "site_pages").select("page_id", "site_id")
     sites = read_table(spark, root, "sites").select("site_id", "panel_id", "theme_id")
     return pages.join(sites, "site_id", "left")
 
