@@ -65,3 +65,20 @@ def test_top_media(spark, root):
     assert all(abs(got[h] - c[h]) <= 0.001 * n for h in got)
     twentieth = sorted(c.values(), reverse=True)[min(20, len(c)) - 1]
     assert all(h in got for h, v in c.items() if v > twentieth + 0.002 * n)
+
+
+def test_panel_dwell_by_band(spark, root):
+    closed = E.panel_visibility_episodes(spark, root).where(F.col("duration_us").isNotNull())
+    rows = closed.join(E.view_bands(spark, root), "view_id", "left").select("band", "duration_us").collect()
+    values = {}
+    for r in rows:
+        values.setdefault(r.band, []).append(r.duration_us)
+    got = E.panel_dwell_by_band(spark, root).collect()
+    assert {r.band for r in got} == set(values)
+    for r in got:
+        vals = values[r.band]
+        n = len(vals)
+        assert r.episodes == n
+        for q, v in ((0.5, r.p50_us), (0.9, r.p90_us)):
+            assert sum(1 for x in vals if x < v) <= (q + 0.01) * n
+            assert sum(1 for x in vals if x <= v) >= (q - 0.01) * n

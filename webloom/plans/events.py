@@ -234,6 +234,19 @@ def panel_open_share_by_band(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("share", F.col("opened") / F.col("views"))
 
 
+def panel_dwell_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per device band: closed panel episodes and their median and 90th-percentile open time.
+
+    Shows whether visitors on small screens close the menu faster. Quantiles
+    are approximate, with rank error at most 0.01%.
+    """
+    closed = panel_visibility_episodes(spark, root).where(F.col("duration_us").isNotNull())
+    rows = closed.join(view_bands(spark, root), "view_id", "left")
+    q = F.percentile_approx("duration_us", [0.5, 0.9], 10_000)
+    agg = rows.groupBy("band").agg(F.count(F.lit(1)).alias("episodes"), q.alias("q"))
+    return agg.select("band", "episodes", F.col("q")[0].alias("p50_us"), F.col("q")[1].alias("p90_us"))
+
+
 def _per_view_count(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("view_id").agg(F.count(F.lit(1)).alias(name))
 

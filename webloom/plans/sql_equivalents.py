@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""The same results stated in plain SQL, for the jobs whose result SQL can state.
 
 Each file in ``sql/`` is named after the job it restates and runs in DuckDB
 over the input tables registered as views under their own names. The tests
@@ -12,11 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_names() -> list[str]:
-    """Jobs that have reference SQL."""
+def sql_names() -> list[str]:
+    """Jobs that have an SQL equivalent."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def sql_text(name: str) -> str:
+    """The SQL equivalent of job ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
