@@ -533,11 +533,14 @@ def parse(html: str) -> Element:
 
 
 def _text(el, out):
-    for child in el.children:
-        if isinstance(child, str):
-            out.append(child)
-        elif child.tag != "template":
-            _text(child, out)
+    """All descendant text of ``el`` in document order (template contents left out)."""
+    todo = list(reversed(el.children))
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            out.append(node)
+        elif node.tag != "template":
+            todo.extend(reversed(node.children))
     return out
 
 
