@@ -334,7 +334,10 @@ def _fold_chunk(evs: Column, at: Column, shown: Column, hold_us: int) -> Column:
 def lightbox_steps(
     events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US, chunk_us: int = CHUNK_US
 ) -> DataFrame:
-    """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status``.
+    """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status, ends_at``.
+
+    ``ends_at`` is set on accepted opens: when the image stops being shown (the
+    gallery's next accepted attempt), null if it never does.
 
     ``status`` is ``accepted``, ``locked`` (less than ``hold_us`` after the
     gallery's last accepted attempt) or ``idle`` (an unlocked close while no
@@ -383,6 +386,7 @@ def lightbox_steps(
                 T.StructField("chunk", T.LongType()),
                 T.StructField("at", T.IntegerType()),
                 T.StructField("entry_shown", T.BooleanType()),
+                T.StructField("entry_us", T.LongType()),
             ]
         )
     )
@@ -399,6 +403,7 @@ def lightbox_steps(
                 ch["chunk"].alias("chunk"),
                 F.coalesce(pick["at"], F.lit(-1)).alias("at"),
                 acc["shown"].alias("entry_shown"),
+                pick["us"].alias("entry_us"),
             )
             return F.struct(
                 F.coalesce(pick["lock"], acc["lock"]).alias("lock"),
@@ -418,32 +423,52 @@ def lightbox_steps(
     # A burst maps the entering state to its leaving state: a constant, the identity or a flip.
     h, s_ = F.col("from_closed.shown"), F.col("from_shown.shown")
     effect = F.when(h == s_, F.when(h, "show").otherwise("hide")).when(h, "toggle")
-    bursts = toggle_state(bursts, key, "ts", "event_id", effect, bucket_us)
+    bursts = toggle_state(
+        bursts, key, "ts", "event_id", effect, bucket_us, extra={"next_burst_us": ("next", _micros("ts"))}
+    )
     picks = F.when(F.col("shown_before"), F.col("from_shown.picks")).otherwise(F.col("from_closed.picks"))
-    chosen = bursts.select(*key, "burst", F.inline(picks))
+    # Where the next chunk's entry is accepted, it is when an image shown at the end of this chunk ends.
+    picks = F.transform(
+        picks,
+        lambda p, i: p.withField(
+            "next_entry_us", F.when(F.get(picks, i + 1)["at"] >= 0, F.get(picks, i + 1)["entry_us"])
+        ),
+    )
+    chosen = bursts.select(*key, "burst", "next_burst_us", F.inline(picks))
     # Fold each chunk once more, from its chosen entry only (at -1: every attempt is locked).
     joined = _join_null_safe(by_chunk, chosen, [*key, "burst", "chunk"])
     steps = F.when(
         F.col("at") < 0, F.transform("evs", lambda e: _as_step(e, F.lit("locked")))
     ).otherwise(_fold_chunk(F.col("evs"), F.col("at"), F.col("entry_shown"), hold_us)["steps"])
-    return joined.select(*key, F.inline(steps))
+    later_end = F.coalesce(F.col("next_entry_us"), F.col("next_burst_us"))
+
+    def with_end(step, i):
+        after = F.filter(F.slice(F.col("_steps"), i + 2, F.greatest(F.size("_steps"), F.lit(1))), lambda x: x["status"] == "accepted")
+        end_us = F.coalesce(F.unix_micros(F.get(after, 0)["ts"]), later_end)
+        shown_open = (step["status"] == "accepted") & (step["kind"] == "open")
+        return step.withField("ends_at", F.when(shown_open, F.timestamp_micros(end_us)))
 
+    joined = joined.withColumn("_steps", steps)
+    return joined.select(*key, F.inline(F.transform("_steps", with_end)))
 
-def lightbox_views(events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US) -> DataFrame:
+
+def lightbox_views(
+    events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US, chunk_us: int = CHUNK_US
+) -> DataFrame:
     """One row per accepted open: ``view_id, gallery_ix, open_event_id, opened_at, href, closed_at, dwell_us, page_id``.
 
     ``closed_at`` is the time of the gallery's next accepted attempt (a close,
     or an open that replaces the image), null if none.
     """
     key = ["view_id", "gallery_ix"]
-    accepted = lightbox_steps(events, hold_us, bucket_us).where("status = 'accepted'")
-    accepted = ordered_scan(accepted, key, "ts", "event_id", {"end": ("next", F.col("ts"))}, bucket_us)
-    return accepted.where("kind = 'open'").select(
+    steps = lightbox_steps(events, hold_us, bucket_us, chunk_us)
+    opens = steps.where((F.col("status") == "accepted") & (F.col("kind") == "open"))
+    return opens.select(
         *key,
         F.col("event_id").alias("open_event_id"),
         F.col("ts").alias("opened_at"),
         "href",
-        F.col("end").alias("closed_at"),
-        (F.unix_micros(F.col("end")) - _micros("ts")).alias("dwell_us"),
+        F.col("ends_at").alias("closed_at"),
+        (F.unix_micros(F.col("ends_at")) - _micros("ts")).alias("dwell_us"),
         "page_id",
     )

@@ -122,19 +122,21 @@ def toggle_state(
     action: Column,
     bucket_us: int = BUCKET_US,
     dedupe: str | None = None,
+    extra: dict[str, tuple[str, Column]] | None = None,
 ) -> DataFrame:
     """Add ``shown_before`` and ``shown_after`` for a two-state switch driven by ``action``.
 
     ``action`` is ``'show'``, ``'hide'``, ``'toggle'`` or null (no effect); a key
     starts hidden. In closed form: the state is the last show or hide (hidden
-    if none) flipped once per toggle since.
+    if none) flipped once per toggle since. ``extra`` specs of
+    :func:`ordered_scan` ride along in the same scan.
     """
     df = df.withColumn("_act", action)
     toggle = (F.col("_act") == "toggle").cast("long")
     df = ordered_scan(df, key, ts, tie, {"_toggles": ("sum", F.coalesce(toggle, F.lit(0)))}, bucket_us, dedupe)
     is_set = F.col("_act").isin("show", "hide")
     set_mark = F.when(is_set, F.struct((F.col("_act") == "show").alias("shown"), F.col("_toggles").alias("at")))
-    df = ordered_scan(df, key, ts, tie, {"_set_before": ("last_before", set_mark)}, bucket_us)
+    df = ordered_scan(df, key, ts, tie, {"_set_before": ("last_before", set_mark), **(extra or {})}, bucket_us)
     base = F.coalesce(F.col("_set_before.shown"), F.lit(False))
     flips_before = F.col("_toggles") - F.coalesce(toggle, F.lit(0)) - F.coalesce(F.col("_set_before.at"), F.lit(0))
     before = base != ((flips_before % 2) == 1)
