@@ -162,7 +162,6 @@ def throttle_events(
     events_by_chunk = rows.groupBy(key, "burst", "lead_us", "chunk").agg(
         F.array_sort(F.collect_list(item)).alias("evs")
     )
-    chunks = events_by_chunk
 
     kept_type = T.ArrayType(T.StructType([rows.schema["event_id"], rows.schema["ts"]] + [rows.schema[c] for c in keep]))
     start_us = F.col("lead_us") + F.col("chunk") * F.lit(chunk_us)
@@ -185,7 +184,9 @@ def throttle_events(
         )
         return F.struct(entry["event_id"].alias("id"), entry["us"].alias("us"), out["last"].alias("exit"), out["kept"].alias("kept"))
 
-    chunks = chunks.select(key, "burst", "chunk", F.transform(F.slice("evs", 1, n_entries), fold_from).alias("entries"))
+    chunks = events_by_chunk.select(
+        key, "burst", "chunk", F.transform(F.slice("evs", 1, n_entries), fold_from).alias("entries")
+    )
     maps = chunks.select(
         key, "burst", F.struct("chunk", F.transform("entries", lambda x: F.struct(x["id"], x["us"], x["exit"])).alias("m")).alias("c")
     )
