@@ -44,7 +44,7 @@ def _ts(ms):
 def test_throttle_property(spark, steps, parts):
     rows = _timeline(steps)
     df = spark.createDataFrame([(e, k, _ts(ms)) for e, k, ms in rows], "event_id long, view_id long, ts timestamp")
-    got = throttle_events(df.repartition(parts), hold_us=600_000, bucket_us=500_000, chunk_us=700_000)
+    got = throttle_events(df.repartition(parts), hold=600_000, bucket_us=500_000, chunk_us=700_000)
     expected = set()
     for key in {k for _, k, _ in rows}:
         last = None
@@ -96,7 +96,7 @@ def test_swipes_property(spark, steps, moves):
         [(e, k, _ts(ms), kind, touch) for e, k, ms, kind, touch in rows],
         "event_id long, view_id long, ts timestamp, event_type string, touch struct<x: double, y: double>",
     )
-    got = detect_swipes(df.repartition(7), "left", bucket_us=400_000)
+    got = detect_swipes(df.repartition(7), "view_id", "left", bucket_us=400_000)
     expected = set()
     for key in {r[1] for r in rows}:
         start = None

@@ -53,7 +53,7 @@ def test_stream_operators_equal_batch(spark):
         return spark.read.parquet(os.path.join(folder, name)).where("widget > 0")
 
     got = run(lambda s: stream_throttle(s, key="widget", hold=dt.timedelta(milliseconds=600)), "throttle")
-    expected = throttle_events(batch, key="widget", hold_us=dt.timedelta(milliseconds=600))
+    expected = throttle_events(batch, key="widget", hold=dt.timedelta(milliseconds=600))
     assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in expected.collect())
 
     got = run(lambda s: stream_visibility_episodes(s, key="widget"), "episodes")

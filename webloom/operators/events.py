@@ -64,8 +64,8 @@ def swipe_hit(side: str, dx: Column, dy: Column, boundary: float = 20, delta: fl
 
 def detect_swipes(
     touches: DataFrame,
-    side: str,
     key: str = "view_id",
+    side: str = "left",
     boundary: float = 20,
     delta: float = 50,
     bucket_us: int = BUCKET_US,
@@ -137,15 +137,16 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
 def throttle_events(
     events: DataFrame,
     key: str = "view_id",
-    hold_us: int | dt.timedelta = HOLD_US,
+    hold: int | dt.timedelta = HOLD_US,
     keep: tuple[str, ...] = (),
     bucket_us: int = BUCKET_US,
     chunk_us: int = CHUNK_US,
 ) -> DataFrame:
-    """Accepted events ``event_id, key, ts`` (plus ``keep`` columns): keep one, then drop the key's events until ``hold_us`` has passed.
+    """Accepted events ``event_id, key, ts`` (plus ``keep`` columns): keep one, then drop the key's events until ``hold`` has passed.
 
-    The hold runs from the last accepted event; a dropped event does not extend
-    it, and an event exactly ``hold_us`` later is accepted.
+    ``hold`` is a ``timedelta`` or whole microseconds (default 600 ms). The
+    hold runs from the last accepted event; a dropped event does not extend
+    it, and an event exactly ``hold`` later is accepted.
 
     Bursts (runs of events less than ``hold_us`` apart) are independent and
     start with an accepted event. A burst is cut into chunks of ``chunk_us``;
@@ -154,7 +155,7 @@ def throttle_events(
     every such entry, and the chunks of a burst are chained through those
     entry-to-exit maps. No array holds more than one chunk of events.
     """
-    hold_us = hold_micros(hold_us)
+    hold_us = hold_micros(hold)
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
     rows = _bursts(rows, [key], hold_us, bucket_us)
     rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))

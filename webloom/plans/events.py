@@ -55,7 +55,7 @@ def _with_panel(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
 def swipes(spark: SparkSession, root: str, side: str) -> DataFrame:
     """Swipes to ``side`` on the slide-out panel, one row per completing move."""
     touches = events(spark, root).where(F.col("event_type").isin(*TOUCH_TYPES) & (F.col("area") == "panel"))
-    return detect_swipes(touches, side).select("view_id", "start_event_id", "event_id", "ts", "side", "dx", "dy")
+    return detect_swipes(touches, "view_id", side).select("view_id", "start_event_id", "event_id", "ts", "side", "dx", "dy")
 
 
 def detect_swipes_left(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,8 @@ WATERMARK = "10 minutes"
 
 def stream_swipes(
     touches: DataFrame,
-    side: str,
     key: str = "view_id",
+    side: str = "left",
     watermark: str = WATERMARK,
     boundary: float = 20,
     delta: float = 50,
