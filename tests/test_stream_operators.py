@@ -60,3 +60,36 @@ def test_stream_operators_equal_batch(spark):
     expected = visibility_episodes(batch, key="widget").where(F.col("close_event_id").isNotNull())
     cols = ["widget", "open_event_id", "close_event_id", "duration_us"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
+
+
+def test_stream_swipes_equal_batch(spark):
+    from webloom.operators.events import detect_swipes
+    from webloom.streaming.operators import stream_swipes
+
+    # Made-up touches of two widgets in two arrival files, plus an end marker on a spare key.
+    schema = "event_id long, widget long, ts timestamp, received_at timestamp, event_type string, touch struct<x: double, y: double>"
+    ms = dt.timedelta(milliseconds=1)
+    rows = [
+        (1, 1, 0, "touchstart", (100.0, 100.0)), (2, 1, 50, "touchmove", (60.0, 100.0)), (3, 1, 90, "touchmove", (40.0, 110.0)),
+        (4, 1, 95, "touchmove", (30.0, 100.0)), (5, 2, 0, "touchstart", (10.0, 10.0)), (6, 2, 40, "touchmove", (-50.0, 15.0)),
+        (7, 1, 200, "touchstart", None), (8, 1, 250, "touchmove", (0.0, 100.0)),
+    ]
+    folder = tempfile.mkdtemp(prefix="stream-swipes-")
+    source = os.path.join(folder, "in")
+    for part in (rows[:4], rows[4:]):
+        data = [(e, w, T0 + t * ms, T0 + t * ms, kind, touch) for e, w, t, kind, touch in part]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(source)
+    end = T0 + dt.timedelta(days=1)
+    spark.createDataFrame([(99, 0, end, end, "touchstart", (0.0, 0.0))], schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    q = (
+        stream_swipes(stream, key="widget", side="left").writeStream.format("parquet")
+        .option("path", os.path.join(folder, "out")).option("checkpointLocation", os.path.join(folder, "ck"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(folder, "out")).where("widget > 0")
+    expected = detect_swipes(spark.read.parquet(source).where("widget > 0"), key="widget", side="left")
+    cols = ["widget", "start_event_id", "event_id", "dx", "dy"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
+    assert sorted(r.event_id for r in got.collect()) == [3, 6]
