@@ -12,14 +12,15 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: White space as Unicode defines it (without the separators U+001C to U+001F, which tokenizers treat as symbols).
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Most distinct words kept; beyond it the memory starts anew.
-KEPT_WORDS = 400_000
+#: Most distinct words kept; beyond it only the half met first stays, which has the frequent ones.
+KEPT_WORDS = 1_000_000
 
 
 def splits_at_space(declared: dict) -> bool:
@@ -62,7 +63,7 @@ class Encoder:
                 parts.append(b"".join(map(self._ids.__getitem__, words)))
             except KeyError:
                 if len(self._ids) > KEPT_WORDS:
-                    self._ids.clear()
+                    self._ids = dict(islice(self._ids.items(), KEPT_WORDS // 2))
                 new = list(set(words).difference(self._ids))
                 self._ids.update(zip(new, self._encode(new), strict=True))
                 parts.append(b"".join(map(self._ids.__getitem__, words)))
