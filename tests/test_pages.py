@@ -151,3 +151,7 @@ def test_character_references_in_attributes():
 
 def test_newline_after_pre_and_nul():
     assert links("<pre>\n<a href=/p>p\x00q</a></pre>") == [(0, 0, "/p", None, "pq")]
+
+
+def test_ids_of_html_and_body():
+    assert read_page("<html id=page><body id=top><a href='#top'>up</a>")[3] == ["page", "top"]

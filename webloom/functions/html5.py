@@ -406,6 +406,8 @@ class _TreeBuilder:
     # -- tokens --------------------------------------------------------------
     def start(self, tag, attrs):
         if tag in ("html", "body", "head", "frameset"):
+            if "id" in attrs:  # not nodes of this tree, but links can lead to their ids
+                self.root.append(Element(tag, {"id": attrs["id"]}))
             return
         if tag in CLOSES_P:
             self.close_p()

@@ -115,27 +115,14 @@ def _reader(keep: list[str]):
     return read_batches
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before Python work.
-
-    Large inputs already arrive in many file splits and are left alone, so no
-    shuffle of page bodies happens at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """Parse every page once: ``keep`` columns plus ``links``, ``images``, ``fields`` and ``ids`` arrays.
 
     ``pages`` needs ``html`` and the ``keep`` columns. Null or empty html gives
-    empty arrays.
+    empty arrays. Pages are parsed where they are read; their bodies never move.
     """
     keep = list(keep)
-    src = spread(pages.select(*keep, "html"))
+    src = pages.select(*keep, "html")
     schema = T.StructType(
         [src.schema[c] for c in keep] + [T.StructField(n, t) for n, t in FACTS.items()]
     )

@@ -218,40 +218,3 @@ class EpisodeFold(Fold):
             out = (key[0], open_id, opened, row["event_id"], row["ts_us"], row["ts_us"] - opened)
             return None, [out]
         return carry, []
-
-
-class LightboxFold(Fold):
-    """Gallery lightbox views, emitted when the image is closed or replaced."""
-
-    key = ["view_id", "gallery_ix"]
-    columns = ["kind", "href"]
-    output = T.StructType(
-        [
-            T.StructField("view_id", T.LongType()),
-            T.StructField("gallery_ix", T.IntegerType()),
-            T.StructField("open_event_id", T.LongType()),
-            T.StructField("opened_at", T.LongType()),
-            T.StructField("href", T.StringType()),
-            T.StructField("closed_at", T.LongType()),
-            T.StructField("dwell_us", T.LongType()),
-        ]
-    )
-    times = ("opened_at", "closed_at")
-
-    def __init__(self, hold_us: int = 600_000):
-        self.hold_us = hold_us
-
-    def start(self):
-        return {"lock": None, "shown": None}
-
-    def step(self, key, carry, row):
-        t = row["ts_us"]
-        if carry["lock"] is not None and t - carry["lock"] < self.hold_us:
-            return carry, []
-        shown, out = carry["shown"], []
-        if row["kind"] == "open" or shown is not None:
-            if shown is not None:
-                out.append((key[0], key[1], shown[0], shown[1], shown[2], t, t - shown[1]))
-            shown = [row["event_id"], t, row["href"]] if row["kind"] == "open" else None
-            return {"lock": t, "shown": shown}, out
-        return carry, []
