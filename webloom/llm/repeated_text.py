@@ -31,7 +31,7 @@ from webloom.llm.suffixes import common_prefixes, suffix_array
 #: Bytes of a string that counts as repeated, and of the substrings that choose its key.
 WIDTH, GRAM = 100, 32
 #: Most strings in a segment, and bytes of segments in a shard.
-LONGEST, SHARD = 4096, 2_000_000
+LONGEST, SHARD = 4096, 500_000
 _PIECE = 1 << 20
 _MIX = [np.uint64(m | 1) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
