@@ -129,3 +129,11 @@ def test_theme_overlaps_brute_force(spark):
                 expected.add((t, a, b, lo, hi))
     got = {tuple(r) for r in B.theme_band_overlaps(spark, root).collect()}
     assert got == expected
+
+
+def test_large_band_table(spark):
+    bands = spark.range(20_000).selectExpr("concat('b', id) AS band", "id * 10 AS lo", "id * 10 + 9 AS hi")
+    widths = spark.createDataFrame([(5.0,), (9.5,), (199_990.0,), (None,)], "w double")
+    found = {r.w: r.band for r in assign_bands(widths, "w", bands).collect()}
+    assert found == {5.0: "b0", 9.5: None, 199_990.0: "b19999", None: None}
+    assert [r.w for r in filter_by_band(widths, "w", bands, "b19999").collect()] == [199_990.0]

@@ -8,7 +8,7 @@ row.
 Fixed band sets are literal arrays, so labelling them is a projection
 (``filter`` + ``explode_outer``) with no join at all; filtering by one band
 turns into literal comparisons that Parquet scans push down. Per-theme band
-tables are small and fixed in size and are broadcast.
+tables are joined on the theme; Spark broadcasts them where they are small.
 """
 
 from __future__ import annotations
@@ -68,26 +68,17 @@ def first_band(w: Column, bands: list[Band]) -> Column:
     return F.get(band_names(w, bands), 0)
 
 
-MAX_LITERAL_BANDS = 10_000
-
-
-def as_band_list(bands: list[Band] | DataFrame) -> list[Band]:
-    """Bands as ``(band, lo, hi)`` tuples; a DataFrame of bands is read once, up to a fixed size."""
-    if isinstance(bands, DataFrame):
-        rows = bands.select("band", "lo", "hi").limit(MAX_LITERAL_BANDS + 1).collect()
-        if len(rows) > MAX_LITERAL_BANDS:
-            raise ValueError(f"more than {MAX_LITERAL_BANDS} bands; use assign_theme_bands with a keyed band table")
-        return [(r.band, r.lo, r.hi) for r in rows]
-    return list(bands)
-
-
 def assign_bands(df: DataFrame, col: str, bands: list[Band] | DataFrame) -> DataFrame:
     """Add ``band``: one row per band holding ``col``; a row in no band (or null) keeps one row with null.
 
-    ``bands`` is a list of ``(band, lo, hi)`` or a small DataFrame with those
-    columns; either way the set becomes a literal array, so no join is needed.
+    ``bands`` is a list of ``(band, lo, hi)``, which becomes a literal array and
+    needs no join, or a DataFrame with those columns, which is joined on its
+    ranges and may have any number of rows that fits an executor.
     """
-    return df.withColumn("band", F.explode_outer(band_names(F.col(col), as_band_list(bands))))
+    if isinstance(bands, DataFrame):
+        b = bands.select(F.col("band"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+        return df.join(b, holds(df[col], b["_lo"], b["_hi"]) & df[col].isNotNull(), "left").drop("_lo", "_hi")
+    return df.withColumn("band", F.explode_outer(band_names(F.col(col), bands)))
 
 
 def band_predicate(w: Column, lo: int | None, hi: int | None, op: str) -> Column:
@@ -120,7 +111,10 @@ def filter_by_band(df: DataFrame, col: str, bands: list[Band] | DataFrame, band:
     Null values are dropped. The condition is built from literal bounds, so a
     Parquet scan below it receives it as a pushed filter.
     """
-    found = [(lo, hi) for name, lo, hi in as_band_list(bands) if name == band]
+    if isinstance(bands, DataFrame):
+        found = [(r.lo, r.hi) for r in bands.where(F.col("band") == band).select("lo", "hi").take(1)]
+    else:
+        found = [(lo, hi) for name, lo, hi in bands if name == band]
     if not found:
         raise ValueError(f"unknown band {band!r}")
     lo, hi = found[0]
@@ -134,7 +128,7 @@ def theme_bands(breakpoints: DataFrame) -> DataFrame:
 
 def assign_theme_bands(df: DataFrame, col: str, bands: DataFrame) -> DataFrame:
     """Add ``band`` from per-theme ``bands`` keyed by ``df.theme_id``; unmatched rows keep one null band."""
-    b = F.broadcast(bands.select("theme_id", F.col("band"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
+    b = bands.select("theme_id", F.col("band"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
     cond = (df["theme_id"] == b["theme_id"]) & holds(df[col], b["_lo"], b["_hi"])
     return df.join(b, cond, "left").select(df["*"], b["band"])
 

@@ -3,7 +3,7 @@
 Width rows are ``load`` and ``resize`` events with an event time, each event
 once. Fixed band sets are applied as projections and single-band filters as
 literal predicates (pushed into the Parquet scan). Per-theme band tables are
-fixed-size and broadcast; per-theme width histograms keep stylesheet reports
+joined on the theme; per-theme width histograms keep stylesheet reports
 independent of the number of loads.
 """
 
@@ -111,7 +111,7 @@ def _theme_band_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def unbanded_loads(spark: SparkSession, root: str) -> DataFrame:
     """Per site: loads, loads without a width, and loads whose width no band of the theme holds."""
-    rows = loads(spark, root).join(F.broadcast(_theme_band_lists(spark, root)), "theme_id", "left")
+    rows = loads(spark, root).join(_theme_band_lists(spark, root), "theme_id", "left")
     in_band = F.exists(F.coalesce("ranges", F.array()), lambda r: holds(F.col("viewport_w"), r["lo"], r["hi"]))
     return rows.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("loads"),
@@ -126,7 +126,7 @@ def viewport_band_traffic(spark: SparkSession, root: str) -> DataFrame:
     banded = label_theme_bands(rows, "viewport_w", _bands(spark, root))
     counts = banded.groupBy("site_id", "band").agg(F.count(F.lit(1)).alias("loads"))
     sites = read_table(spark, root, "sites").select("site_id", "theme_id")
-    grid = sites.join(F.broadcast(_bands(spark, root).select("theme_id", "band")), "theme_id").select("site_id", "band")
+    grid = sites.join(_bands(spark, root).select("theme_id", "band"), "theme_id").select("site_id", "band")
     known = grid.join(counts, ["site_id", "band"], "left").select(
         "site_id", "band", F.coalesce("loads", F.lit(0)).alias("loads")
     )
@@ -136,7 +136,7 @@ def viewport_band_traffic(spark: SparkSession, root: str) -> DataFrame:
 def theme_filter_lte_small(spark: SparkSession, root: str) -> DataFrame:
     """Loads at or below each site's own 'small' band."""
     small = _bands(spark, root).where(F.col("band") == "small").select("theme_id", F.col("hi").alias("small_hi"))
-    rows = loads(spark, root).where(F.col("viewport_w").isNotNull()).join(F.broadcast(small), "theme_id")
+    rows = loads(spark, root).where(F.col("viewport_w").isNotNull()).join(small, "theme_id")
     keep = F.col("small_hi").isNull() | (F.col("viewport_w") <= F.col("small_hi"))
     return rows.where(keep).select("event_id", "site_id", "viewport_w")
 
@@ -177,7 +177,7 @@ def _rule_bounds(spark: SparkSession, root: str) -> DataFrame:
     op, band = parse_band_query(F.col("query"))
     rules = rules.select("rule_id", "theme_id", op.alias("op"), band.alias("band"))
     bands = _bands(spark, root).withColumn("found", F.lit(True))
-    return rules.join(F.broadcast(bands), ["theme_id", "band"], "left")
+    return rules.join(bands, ["theme_id", "band"], "left")
 
 
 def breakpoint_query_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def style_rule_reach(spark: SparkSession, root: str) -> DataFrame:
     w = hist["viewport_w"]
     match = holds(w, live["min1"], live["max1"]) | holds(w, live["min2"], live["max2"])
     # One row per (rule, distinct width of its theme): bounded by the distinct widths, not by loads.
-    matched = hist.join(F.broadcast(live), (hist["theme_id"] == live["theme_id"]) & match)
+    matched = hist.join(live, (hist["theme_id"] == live["theme_id"]) & match)
     matched = matched.groupBy("rule_id").agg(F.sum("n").alias("matched"))
     out = rules.join(totals, "theme_id", "left").join(matched, "rule_id", "left")
     out = out.select(

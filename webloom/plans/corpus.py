@@ -16,12 +16,15 @@ from pyspark.sql import types as T
 
 from webloom.functions.urls import resolve
 from webloom.operators.menus import build_menus
+from webloom.operators.ordered import ordered_scan
 from webloom.operators.pages import nav_links_of, read_pages
 from webloom.sources.storage import cut_lineage, latest_version, output_path, shared_dir, write_table
 from webloom.sources.tables import read_table
-from webloom.plans.events import clicks
+from webloom.plans.events import clicks, utc_date
 
 _BLANK = r"^\s*$"
+# Fetches of one url are compared a month at a time.
+MONTH_US = 30 * 86_400_000_000
 
 
 def is_usable(status: Column, html: Column, content_type: Column) -> Column:
@@ -118,6 +121,29 @@ def nav_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
     return per_url.select("url", "fetches", "menus", "changed", "first_at", "last_at")
 
 
+def menu_changes(pages: DataFrame) -> DataFrame:
+    """Per site and day, how many urls were fetched again and how many of them had another menu than before.
+
+    A usable fetch is compared with the usable fetch of the same url directly
+    before it, so a menu that changes and later changes back counts both times.
+    The row of a site without a day counts each url once over all days.
+    """
+    menus = build_menus(usable_pages(pages), keep=("url", "site_id", "fetched_at", "page_id"))
+    menus = menus.select("url", "site_id", "fetched_at", "page_id", F.sha2("menu", 256).alias("digest"))
+    fetches = ordered_scan(menus, ["url"], "fetched_at", "page_id", {"before": ("last_before", F.col("digest"))}, MONTH_US)
+    again = fetches.where(F.col("before").isNotNull()).withColumn("day", utc_date(F.col("fetched_at")))
+    changed = F.max((F.col("digest") != F.col("before")).cast("long")).alias("changed")
+    counts = [F.count(F.lit(1)).alias("refetched_urls"), F.sum("changed").alias("changed_urls")]
+    by_day = again.groupBy("site_id", "day", "url").agg(changed)
+    by_site = by_day.groupBy("site_id", "url").agg(F.max("changed").alias("changed")).groupBy("site_id").agg(*counts)
+    return by_day.groupBy("site_id", "day").agg(*counts).unionByName(by_site.withColumn("day", F.lit(None).cast("date")))
+
+
+def nav_menu_changes_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """When each site's navigation menus changed between fetches, to date template rollouts."""
+    return menu_changes(_pages(spark, root))
+
+
 # -- reachability ------------------------------------------------------------------
 
 
