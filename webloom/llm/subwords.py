@@ -20,7 +20,7 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Most distinct words kept; beyond it only the half met first stays, which has the frequent ones.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def splits_at_space(declared: dict) -> bool:
