@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 # small enough for one task, and a key's buckets stay few enough to scan.
 BUCKET_US = 60_000_000
 BUCKET = "_bucket"
+# The key columns as one struct: never null itself, so that rows with a null key
+# meet by plain equality and one hash partitioning serves windows and joins.
+KEY = "_key"
 
 # Kinds of running value:
 #   sum          running sum of the expression up to and including the row
@@ -64,23 +67,25 @@ def ordered_scan(
     the per-bucket summary both read that one shuffle, so chained scans do not
     recompute each other's work.
     """
-    df = with_bucket(df, ts, bucket_us)
-    order = [F.col(ts), F.col(tie)]
-    part = [*key, BUCKET]
+    df = with_bucket(df, ts, bucket_us).withColumn(KEY, F.struct(*key))
+    part = [BUCKET, KEY]
     df = df.repartition(*part)
     if dedupe:
         df = df.dropDuplicates([*part, dedupe])
-    inside = Window.partitionBy(*part).orderBy(*order)
+    inside = Window.partitionBy(*part).orderBy(ts, tie)
+    # Looking ahead is looking back in descending order: Spark keeps a running
+    # value for that, where a frame that ends at the last row is read anew per row.
+    backwards = Window.partitionBy(*part).orderBy(F.desc(ts), F.desc(tie))
     frames = {
         "sum": inside.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "sum_before": inside.rowsBetween(Window.unboundedPreceding, -1),
         "last": inside.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "last_before": inside.rowsBetween(Window.unboundedPreceding, -1),
-        "next": inside.rowsBetween(1, Window.unboundedFollowing),
+        "next": backwards.rowsBetween(Window.unboundedPreceding, -1),
     }
-    across = Window.partitionBy(*key).orderBy(BUCKET)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    later = across.rowsBetween(1, Window.unboundedFollowing)
+    across = Window.partitionBy(KEY)
+    earlier = across.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    later = across.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
 
     values = {f"_v_{name}": expr for name, (_, expr) in specs.items()}
     df = df.withColumns(values)
@@ -102,16 +107,14 @@ def ordered_scan(
             carried[c] = F.last(s, ignorenulls=True).over(earlier)
             final[name] = F.coalesce(F.col(w), F.col(c))
         else:
-            in_bucket[w] = F.first(v, ignorenulls=True).over(frames[kind])
+            in_bucket[w] = F.last(v, ignorenulls=True).over(frames[kind])
             summary.append(F.min(stamped)["v"].alias(s))
-            carried[c] = F.first(s, ignorenulls=True).over(later)
+            carried[c] = F.last(s, ignorenulls=True).over(later)
             final[name] = F.coalesce(F.col(w), F.col(c))
 
     scanned = df.withColumns(in_bucket)
     sums = df.groupBy(*part).agg(*summary).withColumns(carried).select(*part, *carried)
-    cond = [scanned[k].eqNullSafe(sums[k]) for k in part]
-    joined = scanned.join(sums, cond, "inner").select(scanned["*"], *[sums[c] for c in carried])
-    return joined.withColumns(final).drop(*values, *in_bucket, *carried)
+    return scanned.join(sums, part).withColumns(final).drop(*values, *in_bucket, *carried, KEY)
 
 
 def toggle_state(
