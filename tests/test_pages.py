@@ -155,3 +155,23 @@ def test_newline_after_pre_and_nul():
 
 def test_ids_of_html_and_body():
     assert read_page("<html id=page><body id=top><a href='#top'>up</a>")[3] == ["page", "top"]
+
+
+def test_table_cells_end_where_the_next_starts():
+    rows = links("<table><tr><td><a href=/1>one<td>two<tr><td><a href=/2>three</table><a href=/4>four</a>")
+    assert [(r[2], r[4]) for r in rows] == [("/1", "one"), ("/2", "three"), ("/4", "four")]
+    nested = links("<table><td><table><td><a href=/in>in</table><a href=/out>out</a></table>")
+    assert [(r[2], r[4]) for r in nested] == [("/in", "in"), ("/out", "out")]
+
+
+def test_content_between_cells_moves_before_the_table():
+    rows = links("<table><tr><td><a href=/cell>cell</a></td><a href=/moved>moved</a></tr></table>")
+    assert [r[2] for r in rows] == ["/moved", "/cell"]
+    assert [r[4] for r in links("<table><a href=/x>x<tr><td>cell</td></tr>y</table>z")][0] == "x"
+    assert [r[2] for r in links("<td><a href=/stray>no table</td>")] == ["/stray"]
+
+
+def test_form_between_table_and_row_holds_no_cells():
+    assert read_page("<table><form id=f><tr><td><input name=n></td></tr></form></table>")[2] == []
+    inside = read_page("<table><tr><td><form id=f><input name=n></form></table><form id=g><input name=m></form>")[2]
+    assert [(f[1], f[2]) for f in inside] == [("f", "n"), ("g", "m")]

@@ -7,8 +7,9 @@ implied end tags (``li``, ``p``, ``dd``, ``dt``), scopes, void elements,
 raw-text and RCDATA elements, the list of active formatting elements with its
 reconstruction step and the adoption agency algorithm (which can clone ``a``
 and ``b`` elements), the form element pointer, and templates whose contents
-are not part of the document. Tables, ``select`` and foreign content are
-treated as ordinary elements. A page cut off inside a tag or comment parses as
+are not part of the document. Tables get their implied rows and bodies, cells
+end where the next one starts, and what may not stand in a table moves in front
+of it. ``select`` and foreign content are treated as ordinary elements. A page cut off inside a tag or comment parses as
 far as it goes, the way the HTML5 tokenizer drops an unfinished tag at end of
 input.
 
@@ -51,6 +52,21 @@ BLOCK_END = CLOSES_P | {"button"}
 RAW_TEXT = frozenset("script style xmp iframe noembed noframes".split())
 RCDATA = frozenset("title textarea".split())
 MARKER_TAGS = frozenset("applet marquee object template".split())
+# Parts of a table: the open elements that can hold each, outermost last, and the
+# element that is implied where the nearest holder is missing.
+_BODIES = ("tbody", "thead", "tfoot")
+TABLE_PARTS = {
+    "td": ("tr", *_BODIES, "table"),
+    "th": ("tr", *_BODIES, "table"),
+    "tr": (*_BODIES, "table"),
+    "col": ("colgroup", "table"),
+    **dict.fromkeys(("caption", "colgroup", *_BODIES), ("table",)),
+}
+IMPLIED_PART = {"td": "tr", "th": "tr", "tr": "tbody", "col": "colgroup"}
+CELLS = frozenset("td th caption".split())
+TABLE_SCOPE = frozenset("html table template".split())
+# Content put straight into one of these moves in front of the table instead.
+NO_CONTENT = frozenset(("table", "tr", *_BODIES))
 # Start tags inserted without reconstructing the active formatting elements.
 NO_RECONSTRUCT = CLOSES_P | HEADINGS | frozenset(
     "form li dd dt plaintext table hr param source track textarea template script style title base link meta "
@@ -235,24 +251,87 @@ class _TreeBuilder:
         self.active = []
         self.form = None
         self.skip_newline = False
+        self.seen_table = False  # most pages have none, and need no search for one
 
     # -- helpers -------------------------------------------------------------
     @property
     def current(self):
         return self.stack[-1]
 
-    def insert(self, tag, attrs):
+    def insert(self, tag, attrs, in_table=False):
         el = Element(tag, attrs)
-        self.current.append(el)
+        if in_table:
+            self.current.append(el)
+        else:
+            self.place(el, self.current)
         self.stack.append(el)
         return el
 
+    def place(self, node, target):
+        """Append an element or text to ``target``, or put it in front of the table if ``target`` takes no content."""
+        siblings, at = target.children, len(target.children)
+        if target.tag in NO_CONTENT:
+            table = next(el for el in reversed(self.stack) if el.tag == "table")
+            target = table.parent
+            siblings, at = target.children, target.children.index(table)
+        if isinstance(node, Element):
+            if node.parent is not None:
+                old = node.parent.children
+                before = old is siblings and old.index(node) < at
+                old.remove(node)
+                at -= before
+            node.parent = target
+            siblings.insert(at, node)
+        elif at and isinstance(siblings[at - 1], str):
+            siblings[at - 1] += node
+        else:
+            siblings.insert(at, node)
+
     def text(self, data):
-        node = self.current
-        if node.children and isinstance(node.children[-1], str):
-            node.children[-1] += data
+        if self.current.tag in NO_CONTENT and not data.strip(_WS):
+            self.current.children.append(data)
         else:
-            node.children.append(data)
+            self.place(data, self.current)
+
+    # -- tables --------------------------------------------------------------
+    def table_part(self):
+        """The innermost open table or part of one, or None outside tables."""
+        if not self.seen_table:
+            return None
+        for el in reversed(self.stack):
+            if el.tag == "table" or el.tag in TABLE_PARTS:
+                return el.tag
+            if el.tag == "template":
+                return None
+        return None
+
+    def close_part(self):
+        part = self.table_part()
+        self.pop_until((part,))
+        if part in CELLS:
+            self.clear_to_marker()
+
+    def open_part(self, tag, attrs):
+        """Start a part of a table: close the parts that cannot hold it and add those it implies."""
+        holders = TABLE_PARTS[tag]
+        while (part := self.table_part()) not in holders:
+            self.close_part()
+        while self.current.tag != part:
+            self.stack.pop()
+        implied = IMPLIED_PART.get(tag)
+        if implied and part != implied and not (tag == "tr" and part in _BODIES):
+            self.open_part(implied, {})
+        self.insert(tag, attrs, in_table=True)
+        if tag in CELLS:
+            self.active.append(_MARKER)
+        elif tag == "col":
+            self.stack.pop()
+
+    def end_part(self, tag):
+        if self.in_scope(tag, TABLE_SCOPE):
+            while self.table_part() != tag:
+                self.close_part()
+            self.close_part()
 
     def in_scope(self, tag, boundary=SCOPE):
         for el in reversed(self.stack):
@@ -369,7 +448,7 @@ class _TreeBuilder:
                     bookmark = self.active.index(clone) + 1
                 node.append(last)
                 last = node
-            common.append(last)
+            self.place(last, common)
             clone = Element(fe.tag, dict(fe.attrs))
             for child in furthest.children:
                 if isinstance(child, Element):
@@ -409,6 +488,27 @@ class _TreeBuilder:
             if "id" in attrs:  # not nodes of this tree, but links can lead to their ids
                 self.root.append(Element(tag, {"id": attrs["id"]}))
             return
+        part = self.table_part()
+        if tag in TABLE_PARTS:
+            if part:
+                self.open_part(tag, attrs)
+            return
+        if part == "colgroup" and tag != "template":
+            self.close_part()
+            part = "table"
+        if part in NO_CONTENT:
+            if tag == "table":
+                self.end_part("table")
+            elif tag == "form":  # holds nothing, but later fields of the table belong to it
+                if self.form is None:
+                    self.form = self.insert(tag, attrs, in_table=True)
+                    self.stack.pop()
+                return
+            elif tag in ("script", "style", "template"):
+                self.insert(tag, attrs, in_table=True)
+                if tag == "template":
+                    self.active.append(_MARKER)
+                return
         if tag in CLOSES_P:
             self.close_p()
         elif tag in HEADINGS:
@@ -453,6 +553,7 @@ class _TreeBuilder:
         if tag not in NO_RECONSTRUCT:
             self.reconstruct()
         el = self.insert(tag, attrs)
+        self.seen_table |= tag == "table"
         if tag in VOID:
             self.stack.pop()
         elif tag in FORMATTING:
@@ -465,7 +566,9 @@ class _TreeBuilder:
     def end(self, tag):
         if tag in ("html", "body", "head"):
             return
-        if tag in FORMATTING:
+        if tag == "table" or tag in TABLE_PARTS:
+            self.end_part(tag)
+        elif tag in FORMATTING:
             self.adoption(tag)
         elif tag == "p":
             if not self.in_scope("p", BUTTON_SCOPE):
@@ -514,7 +617,8 @@ class _TreeBuilder:
                     data = data[1:]
                 self.skip_newline = False
                 if data:
-                    self.reconstruct()
+                    if self.current.tag not in NO_CONTENT or data.strip(_WS):
+                        self.reconstruct()
                     self.text(data)
                 continue
             elif kind == "raw":
