@@ -18,9 +18,12 @@ import numpy as np
 
 #: White space as Unicode defines it (without the separators U+001C to U+001F, which tokenizers treat as symbols).
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_GAPS = frozenset(" \t\n\r")
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Most distinct words kept; beyond it only the half met first stays, which has the frequent ones.
 KEPT_WORDS = 300_000
+#: Stands between words that are encoded together; words that have this control character themselves are encoded alone.
+_MARK = "\x01"
 
 
 def splits_at_space(declared: dict) -> bool:
@@ -46,10 +49,23 @@ class Encoder:
         with open(path, encoding="utf-8") as f:
             self._by_word = splits_at_space(json.load(f))
         self._ids: dict[str, bytes] = {}
+        self._gap = np.frombuffer(self._encode([f" {_MARK}"])[0], "<u4")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str], together: int = 50) -> list[tuple[str, bytes]]:
+        """Words and their ids. Dozens go to the tokenizer as one text, which costs half as much as one by one."""
+        joined = [w for w in words if w[0] in _GAPS and not w.isspace() and _MARK not in w]
+        alone = list(set(words).difference(joined))
+        found = list(zip(alone, self._encode(alone), strict=True))
+        groups = [joined[at : at + together] for at in range(0, len(joined), together)]
+        for group, ids in zip(groups, self._encode([f" {_MARK}".join([*g, ""]) for g in groups]), strict=True):
+            ends = 4 * (np.flatnonzero(np.frombuffer(ids, "<u4") == self._gap[-1]) + 1)
+            starts = [0, *ends[:-1].tolist()]
+            found += [(w, ids[a:b]) for w, a, b in zip(group, starts, (ends - 4 * len(self._gap)).tolist(), strict=True)]
+        return found
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null or empty text."""
         if not text:
@@ -65,7 +81,7 @@ class Encoder:
                 if len(self._ids) > KEPT_WORDS:
                     self._ids = dict(islice(self._ids.items(), KEPT_WORDS // 2))
                 new = list(set(words).difference(self._ids))
-                self._ids.update(zip(new, self._encode(new), strict=True))
+                self._ids.update(self._encode_words(new))
                 parts.append(b"".join(map(self._ids.__getitem__, words)))
         return b"".join(parts)
 
