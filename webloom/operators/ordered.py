@@ -67,11 +67,16 @@ def ordered_scan(
     the per-bucket summary both read that one shuffle, so chained scans do not
     recompute each other's work.
     """
-    df = with_bucket(df, ts, bucket_us).withColumn(KEY, F.struct(*key))
+    df = with_bucket(df, ts, bucket_us)
+    columns = [F.col(f"{KEY}.{c}").alias(c) if c in key else F.col(c) for c in df.columns]
+    # Only the struct is shuffled, and no null bucket is left to filter, so that
+    # windows and summary need the same shuffle and Spark makes it once.
+    df = df.withColumns({KEY: F.struct(*key), BUCKET: F.coalesce(BUCKET, F.lit(0))}).drop(*key)
     part = [BUCKET, KEY]
     df = df.repartition(*part)
     if dedupe:
         df = df.dropDuplicates([*part, dedupe])
+    df = df.select(*columns, KEY)
     inside = Window.partitionBy(*part).orderBy(ts, tie)
     # Looking ahead is looking back in descending order: Spark keeps a running
     # value for that, where a frame that ends at the last row is read anew per row.
