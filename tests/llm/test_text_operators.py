@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from webloom.llm import packing, quality, similar_sets, toxicity
+from webloom.llm import packing, quality, repeated_text, similar_sets, toxicity
 from webloom.llm.contamination import contamination
 from webloom.llm.licenses import scan_licenses
 from webloom.llm.main_text import extract_main_text, main_text
@@ -164,9 +164,9 @@ def test_near_duplicates(docs, none, monkeypatch):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} >= {1, 4, 7, 9} and kept.where("doc_id in (2, 3, 8, 12)").count() == 0
 
 
-def test_repeated_text(docs, none):
+def repeats_by_hand(texts) -> collections.Counter:
     seen: dict[bytes, tuple] = {}
-    order = sorted(TEXTS, key=lambda r: (r[0] is not None, r[0] or 0))
+    order = sorted(texts, key=lambda r: (r[0] is not None, r[0] or 0))
     expected = collections.Counter()
     for doc_id, text in order:
         data = (text or "").encode()
@@ -177,11 +177,31 @@ def test_repeated_text(docs, none):
                 mask[at : at + 100] = b"\1" * 100
         rest = bytes(b for b, m in zip(data, mask, strict=True) if not m)
         expected[doc_id, len(data), sum(mask), len(re.findall(b"\1+", bytes(mask))), hashlib.sha256(rest).hexdigest()] += 1
-    assert rows_of(report_repeats(docs), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    return expected
+
+
+def test_repeated_text(docs, none):
+    assert rows_of(report_repeats(docs), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_hand(TEXTS)
     assert report_repeats(none).count() == 0
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_repeated_text_with_a_line_in_many_surroundings(spark, monkeypatch):
+    compare, limit = repeated_text._compare, 60_000
+
+    def bounded(table):
+        assert sum(map(len, table["data"].to_pylist())) <= limit, "too many segments in one task"
+        return compare(table)
+
+    monkeypatch.setattr(repeated_text, "SHARD", 15_000)
+    monkeypatch.setattr(repeated_text, "_compare", bounded)
+    line = prose(21, 40).encode()[:97].decode("utf-8", "ignore")
+    # Few different letters next to the line, so that some strings reach beyond it and are still equal.
+    texts = [(i, f"{prose(1000 + i, 30)} {'ab'[i % 2]}{line}{'cde'[i % 3]} {prose(5000 + i, 30)}") for i in range(1500)]
+    got = report_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_hand(texts)
+
+
 def test_suffix_array():
     rng = np.random.default_rng(1)
     for _ in range(200):

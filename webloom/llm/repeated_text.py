@@ -9,7 +9,9 @@ into segments of some dozen strings with one key each.
 Most segments have a key of their own and are done. Equal segments are compared by
 digest; the earliest stays. Only where different segments share a key, or one
 repeats a part of itself, can strings be equal without whole segments being so. Those segments are gathered in shards,
-and a suffix array of each shard puts their equal strings side by side.
+and a suffix array of each shard puts their equal strings side by side. A line that many texts share in different
+surroundings can give one key more segments than a shard holds. Their strings are compared by digest, one by one, so
+that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -176,6 +178,43 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()), strict=True)], ["digest", "low", "high"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the segments by itself: its digest, the segment's, its place there and in the corpus."""
+    kinds = {"string": pa.binary(), "digest": pa.binary(), "at": pa.int64(), "doc_id": pa.int64(), "start": pa.int64()}
+    rows: list[tuple] = []
+
+    def batch_of() -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+    for batch in batches:
+        for digest, doc_id, start, data in zip(*(values(batch[c]) for c in ("digest", "doc_id", "start", "data")), strict=True):
+            rows += [(xxhash.xxh3_128_digest(data[at : at + WIDTH]), digest, at, doc_id, start + at) for at in range(len(data) - WIDTH + 1)]
+            if len(rows) >= 20_000:
+                yield batch_of()
+                rows = []
+    yield batch_of()
+
+
+def _runs(lists: pa.Array) -> pa.Array:
+    """Column function: lists of numbers as runs of neighbouring ones."""
+    out = []
+    for numbers in values(lists):
+        at = np.sort(np.array(numbers, np.int64))
+        first = np.append(True, np.diff(at) > 1)
+        out.append([{"low": low, "high": high + 1} for low, high in zip(at[first].tolist(), at[np.append(first[1:], True)].tolist(), strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))
+
+
+def _later_by_digest(placed: DataFrame) -> DataFrame:
+    """The runs of later strings in each segment, as ``digest`` and ``runs``, without gathering the segments of a key."""
+    strings = placed.select("digest", "doc_id", "start", "data").mapInArrow(_strings, "string binary, digest binary, at long, doc_id long, start long")
+    place = F.struct("doc_id", "start")
+    repeated = strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = strings.join(repeated, "string").where(place > F.col("earliest"))
+    return later.groupBy("digest").agg(F.collect_list("at").alias("at")).select("digest", F.arrow_udf(_runs, "array<struct<low:long,high:long>>")("at").alias("runs"))
+
+
 def _keyed(docs: DataFrame) -> tuple[Column, Column]:
     """Where a text stands in the order of the corpus, and what tells it from others with the same id."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("text").alias("text_key")
@@ -196,12 +235,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = spark.sparkContext.broadcast(KeyFilter.of(shared))
     data = texts.mapInArrow(_segments_of(mixed, True), "key long, digest binary, data binary").dropDuplicates(["digest"])
     placed = stored(data.drop("key").join(distinct.join(shared, "key", "left_semi").select("digest", "key", "first.*"), "digest"), "mixed-segments")
-    shards = int((placed.agg(F.sum(F.octet_length("data"))).first()[0] or 0) / SHARD) + 1
+    sizes = stored(placed.groupBy("key").agg(F.sum(F.octet_length("data")).alias("size")), "key-sizes")
+    shards = int((sizes.agg(F.sum("size")).first()[0] or 0) / SHARD) + 1
+    crowded = F.broadcast(sizes.where(F.col("size") > SHARD).select("key"))  # at most one key per SHARD bytes
     later = (
-        placed.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+        placed.join(crowded, "key", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
         .applyInArrow(_compare, "digest binary, low long, high long")
         .groupBy("digest")
         .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+        .unionByName(_later_by_digest(placed.join(crowded, "key", "left_semi")))
     )
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("strings").alias("high")))
