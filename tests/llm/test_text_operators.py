@@ -143,6 +143,14 @@ def test_quality_measures_and_certified_cutoffs(spark, docs, none):
     assert quality.certified_cutoff(good, bad, 0.01, 0.01) == 40
 
 
+def test_a_stratum_with_a_hundred_good_labels_gets_a_cutoff(spark):
+    # Made-up texts: every sixth is full of symbols. The second language has too few labels.
+    rows = [(i, prose(i, 40).replace(" ", " " if i % 6 else " #"), "aa" if i < 120 else "bb", int(i % 6 > 0)) for i in range(150)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = quality.judge(table.select("doc_id", "text", "lang"), table.select("doc_id", "quality")).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == set(range(0, 120, 6))
+
+
 def test_near_duplicates(docs, none, monkeypatch):
     words = {(i, t): (t or "").encode().lower().split() for i, t in TEXTS}
     sets = {k: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in words.items()}

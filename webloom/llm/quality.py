@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified on labelled texts.
 
-Each text gets a few signals, such as the share of symbols. A signal's cutoff is
-the point from which a text is rejected. It is chosen per stratum from labelled
-texts so that, with high confidence, at most a stated share of good texts is
-rejected: every candidate cutoff must pass an exact binomial test.
+Each text gets a few signals, such as the share of symbols. All signals are put on
+one scale of severity, on which the usual limit of each is the middle. A stratum has one cutoff on
+that scale: a text is rejected if any of its signals reaches it. The cutoff is
+chosen from labelled texts so that, with high confidence, at most a stated share of
+good texts is rejected: every candidate must pass an exact binomial test.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.llm.common import stored, struct_of, values
 from webloom.llm.words import WordCodes, repeated_words
 
-#: Signals with a cutoff. Each lies between 0 and 1, and a higher value is worse.
-SIGNALS = ("symbol_share", "capital_share", "exclamation_share", "duplicate_line_share", "repeated_word_share")
-#: Steps between 0 and 1 at which cutoffs are tried.
+#: Signals and the value from which prose is usually taken for junk. Each lies between 0 and 1, and a higher value is worse.
+LIMITS = {"symbol_share": 0.03, "capital_share": 0.3, "exclamation_share": 0.05, "duplicate_line_share": 0.3, "repeated_word_share": 0.5}
+SIGNALS = tuple(LIMITS)
+#: Steps of severity at which cutoffs are tried.
 LEVELS = 100
 
 _MEASURES = pa.schema(
@@ -93,43 +95,46 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: floa
     return best
 
 
+def severity(signal: str) -> Column:
+    """How bad a signal's value is, from 0 to ``LEVELS``: 1 is the worst value, the signal's limit lies in the middle.
+
+    The scale is fixed before any label is seen. Cutoffs on it can therefore be
+    tested one after the other without a correction for the number of signals.
+    """
+    level = F.floor(LEVELS * (1 - F.log(F.col(signal)) / (2 * math.log(LIMITS[signal]))) + 1e-9)
+    return F.when(F.col(signal) > 0, F.greatest(level, F.lit(0))).otherwise(0).cast("int")
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """Certified cutoffs per stratum from all labelled texts: ``stratum`` and one column per signal.
+    """The certified cutoff per stratum from all labelled texts: ``stratum`` and ``cutoff``, a severity.
 
     ``measured`` has ``doc_id``, ``stratum`` and the signals; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad, other rows are ignored). With
-    confidence ``1 - error`` over all strata and signals together, at most the
-    share ``risk`` of good texts is rejected in each stratum. The risk is divided
-    among the signals, and the error among signals and strata. A stratum with too
-    few labels to prove anything gets no cutoffs.
+    confidence ``1 - error`` over all strata together, at most the share ``risk``
+    of good texts is rejected in each stratum, by all signals together. The error is
+    divided among the strata. A stratum with too few labels to prove anything gets
+    no cutoff: with four strata and the default risk, one with fewer than 86 good texts.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    signals = F.array(*[F.struct(F.lit(s).alias("signal"), F.floor(F.col(s) * LEVELS).cast("int").alias("level")) for s in SIGNALS])
     counts = (
         measured.join(known, "doc_id")
-        .select("stratum", "quality", F.inline(signals))
-        .groupBy("stratum", "signal", "level")
+        .groupBy("stratum", F.greatest(*map(severity, SIGNALS)).alias("level"))
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     )
     strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
 
     def choose(table: pd.DataFrame) -> pd.DataFrame:
-        chosen = {"stratum": table["stratum"].iloc[0]}
-        for signal in SIGNALS:
-            own = table[table["signal"] == signal]
-            good, bad = (np.bincount(own["level"], own[c], LEVELS + 1).astype(int) for c in ("good", "bad"))
-            level = certified_cutoff(good, bad, risk / len(SIGNALS), error / len(SIGNALS) / int(table["strata"].iloc[0]))
-            chosen[signal] = None if level is None else level / LEVELS
-        return pd.DataFrame([chosen]).astype(dict.fromkeys(SIGNALS, float))
+        good, bad = (np.bincount(table["level"], table[c], LEVELS + 1).astype(int) for c in ("good", "bad"))
+        level = certified_cutoff(good, bad, risk, error / int(table["strata"].iloc[0]))
+        return pd.DataFrame({"stratum": table["stratum"].iloc[:1], "cutoff": pd.array([level], "Int32")})
 
-    schema = "stratum string, " + ", ".join(f"{s} double" for s in SIGNALS)
-    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, schema)
+    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int")
 
 
 def _verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``failed_signals`` and ``kept`` to rows with measures and a ``stratum``."""
-    cuts = cutoffs.select("stratum", F.struct(*SIGNALS).alias("_cut"))
-    failed = F.array_compact(F.array(*[F.when(F.floor(F.col(s) * LEVELS) >= F.round(F.col(f"_cut.{s}") * LEVELS), F.lit(s)) for s in SIGNALS]))
+    cuts = cutoffs.select("stratum", F.col("cutoff").alias("_cut"))
+    failed = F.array_compact(F.array(*[F.when(severity(s) >= F.col("_cut"), F.lit(s)) for s in SIGNALS]))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         measured.join(cuts, "stratum", "left")
