@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from webloom.llm import packing, quality, repeated_text, similar_sets, toxicity
 from webloom.llm.contamination import contamination
 from webloom.llm.licenses import scan_licenses
@@ -233,6 +234,13 @@ def test_contamination(spark, docs, none):
     assert contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_short_benchmark_items_drop_no_documents(spark, docs, tmp_path):
+    items = [(1, " ".join(SHARED.split()[5:30])), (2, "ONE, two!")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = {r["doc_id"] for r in corpus_pipeline.benchmark_passages(spark, docs, str(tmp_path)).collect()}
+    assert kept == {i for i, _ in TEXTS} - {9, 10, 12}
+
+
 def test_toxicity(spark, none):
     # Made-up texts: an insult among neutral words marks a toxic one.
     rows = [(i, prose(i, 40) + (" you utter blockhead " if i % 4 == 0 else " ") + prose(-i, 40), int(i % 4 == 0)) for i in range(900)]
