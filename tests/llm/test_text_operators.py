@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -269,3 +270,13 @@ def test_licenses(spark):
     ]
     got = {r["path"]: (r["license"], r["basis"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("ISC", "file"), "a/b/x.txt": ("ISC", "inherited"), "a/b/y.txt": ("MIT", "notice"), "c/z.txt": (None, None), None: (None, None)}
+
+
+def test_complete_license_texts(spark):
+    texts = {"GPL-3": "GPL-3.0", "GPL-2": "GPL-2.0", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "LGPL-2.1": "LGPL-2.1", "BSD": "BSD-3-Clause"}
+    folder = pathlib.Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this machine")
+    files = [(f"{name}/{file}", text) for name in texts for file, text in (("COPYING", (folder / name).read_text()), ("a.txt", "text"))]
+    got = {r["path"]: (r["license"], r["basis"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{n}/{f}": (k, b) for n, k in texts.items() for f, b in (("COPYING", "file"), ("a.txt", "inherited"))}

@@ -7,15 +7,18 @@ directory above it that has a licence file. All of it is joins and aggregations.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from webloom.llm.license_templates import GRANTS, NAMES
+from webloom.llm.license_templates import GRANTS, NAMES, OPENINGS, TEXTS
 
 #: A statement that may name a licence mentions one of these.
 MENTION = r"(?i)licen[cs]e|released under|copyright|spdx|public domain|redistribut|hereby granted"
 #: Names of licence files.
 FILE_NAME = r"(?i)^(un)?(licen[cs]e|copying)([.-][^/]*)?$"
+#: Words at the start of a licence file that name a long licence.
+_OPENING = 12
 _TERM = r"([a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*)"
 
 
@@ -25,9 +28,9 @@ def _terms(text: Column) -> Column:
 
 def templates(spark: SparkSession) -> DataFrame:
     """The comparison texts: ``license``, ``template``."""
-    rows = [(k, f"licensed under the {v} license") for k, v in NAMES.items()] + list(GRANTS.items())
-    structs = [F.struct(F.lit(k).alias("license"), F.lit(v).alias("template")) for k, v in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    rows = [(k, f"licensed under the {v} license") for k, v in NAMES.items()] + [*GRANTS.items(), *TEXTS, *OPENINGS.items()]
+    names, texts = zip(*rows, strict=True)
+    return spark.createDataFrame(pa.table({"license": names, "template": texts}))
 
 
 def match_templates(statements: DataFrame, least: float) -> DataFrame:
@@ -39,7 +42,7 @@ def match_templates(statements: DataFrame, least: float) -> DataFrame:
     """
     spark = statements.sparkSession
     known = templates(spark)
-    total = len(NAMES) + len(GRANTS)
+    total = len(NAMES) + len(GRANTS) + len(TEXTS) + len(OPENINGS)
     counts = known.select("license", "template", F.explode(_terms(F.col("template"))).alias("term")).groupBy("license", "template", "term").count()
     frequency = counts.groupBy("term").agg(F.log((F.lit(total) + 1) / (F.count("*") + 1)).alias("idf"))
     idf = F.coalesce("idf", F.lit(0.0)) + 1
@@ -74,12 +77,13 @@ def scan_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     directory = F.regexp_replace(F.coalesce("path", F.lit("")), r"/?[^/]*$", "")
     is_file = F.coalesce(name.rlike(FILE_NAME), F.lit(False))
-    # A licence file is compared as a whole, any other text sentence by sentence.
-    sentences = F.filter(F.split("text", r"\n|(?<=[.;])\s+"), lambda s: s.rlike(MENTION))
-    candidates = F.when(is_file, F.array("text")).when(F.col("text").rlike(MENTION), sentences)
-    keyed = files.select("path", directory.alias("dir"), is_file.alias("is_file"), F.xxhash64("path", "text").alias("key"), candidates.alias("statements"))
-    found = keyed.where(F.size("statements") > 0).select("key", "dir", "is_file", F.explode(F.array_distinct("statements")).alias("statement")).distinct()
-    matches = found.join(match_templates(found.select("statement").distinct(), least), "statement")
+    # A licence file is compared as a whole and by its first words, any other text sentence by sentence.
+    opening = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "), 1, _OPENING), " ")
+    candidates = F.when(is_file, F.array("text", opening)).when(F.col("text").rlike(MENTION), F.filter(F.split("text", r"\n|(?<=[.;])\s+"), lambda s: s.rlike(MENTION)))
+    named = files.select("path", directory.alias("dir"), is_file.alias("is_file"), F.xxhash64("path", "text").alias("key"), "text")
+    keyed = named.drop("text")
+    found = named.select("key", "dir", "is_file", F.explode(candidates).alias("statement")).distinct()
+    matches = found.join(match_templates(found.select("statement").distinct(), least), "statement").drop("statement")
     best = F.struct(-F.round("score", 9), "license")
     own = matches.groupBy("key").agg(F.min_by("license", best).alias("license"), F.max("score").alias("score"))
     granted = matches.where("is_file").groupBy("dir").agg(F.min_by("license", best).alias("dir_license"), F.max("score").alias("dir_score"))
@@ -95,7 +99,7 @@ def scan_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     )
     inherited = F.col("license").isNull() & F.col("from").isNotNull()
     return (
-        keyed.drop("statements")
+        keyed
         .join(own, "key", "left")
         .join(nearest, "dir", "left")
         .select(
