@@ -8,6 +8,7 @@ import os
 import pathlib
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -17,6 +18,8 @@ import pytest
 import corpus_pipeline
 from webloom.llm import packing, quality, repeated_text, similar_sets, toxicity
 from webloom.llm.contamination import contamination
+from webloom.llm.license_templates import GRANTS
+from webloom.llm.license_templates import TEXTS as LICENSE_TEXTS
 from webloom.llm.licenses import scan_licenses
 from webloom.llm.main_text import extract_main_text, main_text
 from webloom.llm.repeated_text import report_repeats, without_repeats
@@ -280,3 +283,18 @@ def test_complete_license_texts(spark):
     files = [(f"{name}/{file}", text) for name in texts for file, text in (("COPYING", (folder / name).read_text()), ("a.txt", "text"))]
     got = {r["path"]: (r["license"], r["basis"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {f"{n}/{f}": (k, b) for n, k in texts.items() for f, b in (("COPYING", "file"), ("a.txt", "inherited"))}
+
+
+def test_wrapped_license_headers(spark):
+    # Made-up files.
+    def header(text: str, sign: str) -> str:
+        return "\n".join(sign + line for line in textwrap.wrap(text, 76)) + "\nint x = 1;\n"
+
+    known = dict(LICENSE_TEXTS)
+    files = [
+        ("mit.c", header("Copyright (c) 2020 Somebody. " + known["MIT"], " * ")), ("bsd.py", header(known["BSD-3-Clause"], "# ")),
+        ("gpl.c", header(GRANTS["GPL-3.0"], "// ")), ("spdx.c", "// SPDX-License-Identifier: GPL-2.0-only\nint x;"),
+        ("spdx.py", "# SPDX-License-Identifier: MIT\nx = 1"),
+    ]
+    got = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"mit.c": "MIT", "bsd.py": "BSD-3-Clause", "gpl.c": "GPL-3.0", "spdx.c": "GPL-2.0", "spdx.py": "MIT"}
