@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webloom.llm.common import read
 from webloom.llm.contamination import contamination
+from webloom.llm.language_model import score_texts
 from webloom.llm.main_text import extract_main_text
 from webloom.llm.packing import pack
 from webloom.llm.quality import judge
@@ -71,3 +73,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones."""
     return report_repeats(read(spark, sf_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is, by a model of six sevenths of the documents."""
+    return score_texts(read(spark, sf_dir, "documents"), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
