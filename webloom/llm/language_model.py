@@ -5,7 +5,8 @@ last few letters look up hashed contexts in tables of fixed size, and one knows
 word in the whole corpus. A gate, chosen by how much the strongest of them have
 seen, holds the weights that combine them in the logistic domain; the weights are
 learned online, each bit being predicted before it is learned from. Within a text the probabilities are then
-refined: the text's own words so far count the more, the better they have predicted it.
+refined: its own words so far, and the words of training texts of the same kind (those with the
+same most frequent word, such as "the" or "der"), count the more, the better they have predicted it.
 
 The vocabulary is sorted and cut into blocks, in which all words with a common beginning lie together.
 Beginnings that go across blocks are few, and their counts are added up beforehand. So
@@ -14,6 +15,7 @@ the model is spread over the tasks however large the corpus is.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,9 +31,14 @@ ORDERS, BITS = (1, 2, 3, 4, 6), 18
 #: Longest beginning of a word that is counted as a whole, in bytes.
 LONGEST = 64
 #: Bytes of text whose words are looked up together, and of vocabulary handled at once.
-TEXT_BYTES, BLOCK_BYTES = 16 << 20, 1 << 20
+TEXT_BYTES, BLOCK_BYTES = 24 << 20, 1 << 20
 #: Shares that a text's own words may have in predicting it.
-SHARES = np.array([0.0, 0.02, 0.05, 0.1, 0.2, 0.4, 0.7])
+SHARES = (0.0, 0.05, 0.2, 0.5)
+#: Kinds of text, and what a kind's words, the text's own and the model count together.
+KINDS, MIX = 8, (0.87, 0.05, 0.08)
+#: How much more frequent a word is in a kind than in the model, as one byte: 0 is never, each step a factor of e**0.05.
+_TIMES = np.concatenate([[0], np.exp(0.05 * np.arange(255) - 4)]).astype(np.float32)
+_USES = [f"n{kind}" for kind in range(KINDS)]
 _INPUTS, _GATES = len(ORDERS) + 2, 12 * 6
 _RANDOM = np.random.default_rng(11).integers(1 << 62, size=320, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -168,14 +175,14 @@ class Mixer:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join sorted words to blocks: ``words`` (each with a space) and ``counts``."""
+    """Join sorted words to blocks: ``words`` (each with a space) and ``counts`` by kind of text."""
     words, counts, size = [], [], 0
 
     def block() -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"words": [b" ".join(words) + b" "], "counts": [np.array(counts, np.int64).tobytes()]})
 
     for batch in batches:
-        for word, n in zip(values(batch["word"]), values(batch["n"]), strict=True):
+        for word, n in zip(values(batch["word"]), zip(*(values(batch[c]) for c in _USES)), strict=True):
             words.append(word)
             counts.append(n)
             size += len(word) + 1
@@ -189,8 +196,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray, Spellings]]:
     for batch in batches:
         for i in range(len(batch)):
-            words, counts = batch["words"][i].as_py(), np.frombuffer(batch["counts"][i].as_py(), np.int64)
-            yield words, counts, Spellings(words, counts)
+            words, counts = batch["words"][i].as_py(), np.frombuffer(batch["counts"][i].as_py(), np.int64).reshape(-1, KINDS)
+            yield words, counts, Spellings(words, counts.sum(1))
 
 
 def count_contexts(blocks: DataFrame) -> Counts:
@@ -242,8 +249,11 @@ def learn_weights(blocks: DataFrame, counts: Counts) -> np.ndarray:
     return np.linalg.solve(curvature + 1e-9 * np.eye(_INPUTS), pull[:, :, None])[:, :, 0]
 
 
-def word_scores(blocks: DataFrame, counts: Counts, weights: np.ndarray) -> DataFrame:
-    """The probability of every word of the vocabulary: ``word, n, score`` (a natural logarithm)."""
+def word_scores(blocks: DataFrame, counts: Counts, weights: np.ndarray, totals: np.ndarray) -> DataFrame:
+    """The probability of every word of the vocabulary: ``word``, ``n``, ``score`` (a natural logarithm) and ``kinds``.
+
+    ``totals`` are the training tokens by kind; ``kinds`` tells how much more frequent the word is in each.
+    """
     known = blocks.sparkSession.sparkContext.broadcast((counts, weights))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,54 +264,68 @@ def word_scores(blocks: DataFrame, counts: Counts, weights: np.ndarray) -> DataF
                 p = _probability(*_inputs(seen.seen(words, nodes)), weights)[nodes.of_edge]
                 score += np.log(np.where(nodes.bit, p, 1 - p))
             total = np.add.reduceat(score[words.edge_of], words.starts)
-            yield pa.RecordBatch.from_arrays([pa.array(text[:-1].split(b" "), pa.binary()), pa.array(n), pa.array(total)], ["word", "n", "score"])
+            times = np.log(np.maximum(n, 1e-300) / np.maximum(totals, 1)) - total[:, None]
+            kinds = np.clip((times + 4) / 0.05 + 1, 0, 255).astype(np.uint8).view(np.int64)[:, 0]
+            columns = [pa.array(text[:-1].split(b" "), pa.binary()), pa.array(n.sum(1)), pa.array(total), pa.array(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "score", "kinds"])
 
-    return blocks.mapInArrow(scores, "word binary, n long, score double")
+    return blocks.mapInArrow(scores, "word binary, n long, score double, kinds long")
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the words of some texts at a time. Gives a row per text with its ``ids`` and bytes (``n``), and one per word with its uses in training (``n``)."""
-    schema = pa.schema([("part", pa.int64()), ("row", pa.int64()), ("held_out", pa.bool_()), ("ids", pa.binary()), ("id", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
+    """Number the words of some texts at a time.
+
+    Gives a row per text with its ``ids`` and ``n_bytes``, and one per word with its uses in each kind of training text.
+    """
+    text_fields = [("part", pa.int64()), ("row", pa.int64()), ("held_out", pa.bool_()), ("ids", pa.binary()), ("n_bytes", pa.int64())]
+    word_fields = [("id", pa.int32()), ("word", pa.binary()), *((c, pa.int64()) for c in _USES)]
+    schema = pa.schema(text_fields + word_fields)
     rng = np.random.default_rng()
-    numbers: dict[bytes, int] = {}
-    uses, size, part = np.zeros(0, np.int64), 0, int(rng.integers(1 << 62))
+
+    def rows_of(columns: list, first: int) -> pa.RecordBatch:
+        """A batch with the given columns from ``first`` on, and the part; the rest is null."""
+        n = len(columns[0])
+        filled = {0: pa.array([part] * n), **{first + i: pa.array(c, schema.types[first + i]) for i, c in enumerate(columns)}}
+        return pa.RecordBatch.from_arrays([filled.get(i, pa.nulls(n, t)) for i, t in enumerate(schema.types)], schema=schema)
 
     def vocabulary() -> Iterator[pa.RecordBatch]:
         words = list(numbers)
         for at in range(0, len(words), 10_000):
-            some = words[at : at + 10_000]
-            none = [pa.nulls(len(some), t) for t in (pa.int64(), pa.bool_(), pa.binary())]
-            ids = pa.array(np.arange(at, at + len(some), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array([part] * len(some)), *none, ids, pa.array(some, pa.binary()), pa.array(uses[at : at + len(some)])], schema=schema)
+            some = slice(at, min(at + 10_000, len(words)))
+            yield rows_of([np.arange(some.start, some.stop), words[some], *uses[some].T], len(text_fields))
 
+    numbers: dict[bytes, int] = {}
+    uses, size, part = np.zeros((0, KINDS), np.int64), 0, int(rng.integers(1 << 62))
     for batch in batches:
         rows: list[tuple] = []
         for row, held_out, text in zip(*(values(batch[c]) for c in ("row", "held_out", "text")), strict=True):
-            words = (text or "").encode().lower().split()
+            data = (text or "").encode()
+            words = data.lower().split()
             words.append(b"")  # the end
             ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))
             if len(uses) < len(numbers):
-                uses = np.concatenate([uses, np.zeros(max(len(numbers), 1000), np.int64)])
+                uses = np.concatenate([uses, np.zeros((max(len(numbers), 1000), KINDS), np.int64)])
             if not held_out:
-                np.add.at(uses, ids, 1)
-            n_bytes = len((text or "").encode())
-            rows.append((part, row, held_out, ids.tobytes(), None, None, n_bytes))
-            size += n_bytes
+                distinct, times = np.unique(ids, return_counts=True)
+                usual = words[int(np.argmax(ids == distinct[np.argmax(times)]))]
+                uses[distinct, zlib.crc32(usual) % KINDS] += times
+            rows.append((row, held_out, ids.tobytes(), len(data)))
+            size += len(data)
             if size >= TEXT_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                yield rows_of(list(zip(*rows, strict=True)), 1)
                 yield from vocabulary()
                 rows, numbers, size, part = [], {}, 0, int(rng.integers(1 << 62))
-                uses = np.zeros(0, np.int64)
+                uses = np.zeros((0, KINDS), np.int64)
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            yield rows_of(list(zip(*rows, strict=True)), 1)
     yield from vocabulary()
 
 
-def text_score(ids: np.ndarray, scores: np.ndarray) -> float:
-    """The logarithm of a text's probability, given that of each of its words in the model.
+def text_score(ids: np.ndarray, scores: np.ndarray, kinds: np.ndarray) -> float:
+    """The logarithm of a text's probability, given that of each of its words in the model and in each kind of text.
 
-    The text's words so far predict the next one too. How much they count is learned as the text goes on: every share
-    is tried from the start, and has the weight that it has earned by its predictions.
+    The text's words so far and the words of a kind predict the next one too. How much they count is learned as the text
+    goes on: every mixture is tried from the start, and has the weight that it has earned by its predictions.
     """
     order = np.argsort(ids, kind="stable")
     place = np.arange(len(ids))
@@ -312,7 +336,9 @@ def text_score(ids: np.ndarray, scores: np.ndarray) -> float:
     # Relative to the model's own probability, so that even very improbable words can be told apart.
     own = np.exp(np.minimum(np.log(np.maximum(earlier, 1e-300)) - np.log(np.maximum(place, 1)) - model, 600))
     own[0] = 1.0
-    tried = np.array([np.log1p(share * (own - 1)).sum() for share in SHARES])
+    of_kind, of_text, of_model = MIX
+    mixtures = [1 - share + share * own for share in SHARES] + [of_kind * _TIMES[kind[ids]] + of_text * own + of_model for kind in kinds]
+    tried = np.array([np.log(m).sum() for m in mixtures])
     return float(model.sum() + tried.max() + np.log(np.exp(tried - tried.max()).mean()))
 
 
@@ -325,28 +351,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     single word counts plus one), ``score`` (log10 of the model's), ``bits_per_byte``. A null or empty text has the end alone.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("row"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string"))
-    parts = stored(rows.mapInArrow(_tokens, "part long, row long, held_out boolean, ids binary, id int, word binary, n long"), "tokens")
-    words = parts.where("id is not null").select("part", "id", "word", "n")
-    vocabulary = words.groupBy("word").agg(F.sum("n").alias("n")).repartitionByRange("word").sortWithinPartitions("word")
+    uses = ", ".join(f"{c} long" for c in _USES)
+    parts = stored(rows.mapInArrow(_tokens, f"part long, row long, held_out boolean, ids binary, n_bytes long, id int, word binary, {uses}"), "tokens")
+    words = parts.where("id is not null")
+    totals = np.array(words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _USES]).first(), np.int64)
+    vocabulary = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in _USES]).repartitionByRange("word").sortWithinPartitions("word")
     blocks = stored(vocabulary.mapInArrow(_blocks, "words binary, counts binary"), "vocabulary")
+    blocks = blocks.repartition(max(1, blocks.count()))  # a few of them lie in each file
     counts = count_contexts(blocks)
-    scored = stored(word_scores(blocks, counts, learn_weights(blocks, counts)), "word-scores")
-    size = scored.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
-    tokens, least = size["tokens"], np.log(size["tokens"] + size["distinct"] + 1)
+    scored = stored(word_scores(blocks, counts, learn_weights(blocks, counts), totals), "word-scores")
+    tokens = int(totals.sum())
+    least = np.log(tokens + scored.where("n > 0").count() + 1)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
 
-    def totals(words: pa.Table, texts: pa.Table) -> pa.Table:
+    def score(words: pa.Table, texts: pa.Table) -> pa.Table:
         order = np.argsort(words["id"].to_numpy())
-        n, score = (words[c].to_numpy()[order] for c in ("n", "score"))
+        n, scores, codes = (words[c].to_numpy()[order] for c in ("n", "score", "kinds"))
+        kinds = codes.view(np.uint8).reshape(-1, KINDS).T.copy()
         base, out = (np.log(n + 1) - least) / np.log(10), []
-        for row, held, data, n_bytes in zip(*(values(texts[c].combine_chunks()) for c in ("row", "held_out", "ids", "n")), strict=True):
+        for row, held, data, n_bytes in zip(*(values(texts[c].combine_chunks()) for c in ("row", "held_out", "ids", "n_bytes")), strict=True):
             ids = np.frombuffer(data, np.int32)
-            total = text_score(ids, score)
+            total = text_score(ids, scores, kinds)
             out.append((row, held, len(ids), int((n[ids] > 0).sum()), tokens, base[ids].sum(), total / np.log(10), -total / np.log(2) / max(1, n_bytes)))
         return pa.table(list(map(list, zip(*out, strict=True))), names=names)
 
-    found = words.select("part", "id", "word").join(scored, "word").select("part", "id", "n", "score").groupBy("part")
-    texts = parts.where("ids is not null").select(F.col("part").alias("text_part"), "row", "held_out", "ids", "n").groupBy("text_part")
+    found = words.select("part", "id", "word").join(scored, "word").select("part", "id", "n", "score", "kinds").groupBy("part")
+    texts = parts.where("ids is not null").select(F.col("part").alias("text_part"), "row", "held_out", "ids", "n_bytes").groupBy("text_part")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return found.cogroup(texts).applyInArrow(totals, schema)
+    return found.cogroup(texts).applyInArrow(score, schema)
