@@ -127,6 +127,27 @@ def test_packing(docs, none):
     assert packing.pack(none, tokenizer(WORD_TOKENS), end_id=2).count() == 0
 
 
+def test_packing_of_texts_that_nearly_fill_a_window(spark):
+    encode = Encoder(tokenizer(WORD_TOKENS))
+    ids = {}
+    rows = []
+    for i, length in enumerate([250, 255, 256, 256, 255, 250, 257, 512, 100]):
+        text = "the" + " the" * (length - 2)
+        rows.append((i, text))
+        ids[i] = np.append(np.frombuffer(encode(text), "<u4"), 2)
+        assert len(ids[i]) == length
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer(WORD_TOKENS), end_id=2, window=256).collect()
+    sequences, pieces = collections.defaultdict(list), collections.defaultdict(list)
+    for r in got:
+        assert r["ids_crc32"] == crc(ids[r["doc_id"]][r["start"] : r["start"] + r["length"]])
+        sequences[r["sequence_id"]].append((r["offset"], r["length"]))
+        pieces[r["doc_id"]].append((r["start"], r["length"]))
+    for parts, size in [(p, None) for p in sequences.values()] + [(pieces[i], len(ids[i])) for i in ids]:
+        ends = np.cumsum([0] + [n for _, n in sorted(parts)])
+        assert [at for at, _ in sorted(parts)] == ends[:-1].tolist()
+        assert ends[-1] == size if size else ends[-1] <= 256
+
+
 def test_packing_plan_uses_most_remainders():
     counts = np.random.default_rng(3).integers(0, 2000, packing.CLASSES + 1)
     counts[0] = 0
@@ -156,6 +177,14 @@ def test_a_stratum_with_a_hundred_good_labels_gets_a_cutoff(spark):
     assert {r["doc_id"] for r in got if not r["kept"]} == set(range(0, 120, 6))
 
 
+def test_repeated_rows_prove_nothing(spark):
+    # Made-up texts: twenty good ones and four full of symbols are too few for a cutoff, also when each row is there ten times.
+    rows = [(i, prose(i % 24, 40).replace(" ", " " if i % 6 else " #"), "aa", int(i % 6 > 0)) for i in range(240)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = quality.judge(table.select("doc_id", "text", "lang"), table.select("doc_id", "quality")).collect()
+    assert len(got) == 240 and all(r["kept"] for r in got)
+
+
 def test_near_duplicates(docs, none, monkeypatch):
     words = {(i, t): (t or "").encode().lower().split() for i, t in TEXTS}
     sets = {k: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in words.items()}
@@ -265,14 +294,29 @@ def test_main_text(spark):
     assert {(r["page_id"], r["n_chars"]) for r in extract_main_text(pages).collect()} == {(1, len(main_text(page))), (2, 0), (3, 0)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=form1><div><p>{}</div></form>",
+        '<div class="content has-sidebar"><p>{}</div><div class=sidebar><p>Also, read, this.</div>',
+        '<body class="layout-no-sidebar"><div class="layout-no-sidebar"><p>{}</div>',
+        '<div class=wrap><article class="post category-social"><p>{}</article><form class=search><p>Find, it, here</form></div>',
+        '<article><p>{}<div class=comments><article class=comment><p>Nice, very, nice, so, long, and, long, and, longer, than, all.</article></div></article>',
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    assert main_text(page.format("One, two, three, four, five, six and <b class=hljs-comment>seven</b>.")) == "One, two, three, four, five, six and seven."
+
+
 def test_licenses(spark):
     # Made-up files.
     files = [
         ("a/LICENSE", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
         ("a/b/x.txt", "text"), ("a/b/y.txt", "text\nReleased under the MIT License."), ("c/z.txt", None), (None, "text"), ("a/b/x.txt", "text"),
+        ("top.txt", "text"), ("COPYING", "Released under the MIT License."),
     ]
     got = {r["path"]: (r["license"], r["basis"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
-    assert got == {"a/LICENSE": ("ISC", "file"), "a/b/x.txt": ("ISC", "inherited"), "a/b/y.txt": ("MIT", "notice"), "c/z.txt": (None, None), None: (None, None)}
+    assert got == {"a/LICENSE": ("ISC", "file"), "a/b/x.txt": ("ISC", "inherited"), "a/b/y.txt": ("MIT", "notice"), "c/z.txt": ("MIT", "inherited"), None: (None, None), "top.txt": ("MIT", "inherited"), "COPYING": ("MIT", "file")}
 
 
 def test_complete_license_texts(spark):

@@ -101,7 +101,7 @@ def scan_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     no notice; repeated rows are judged alike.
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    directory = F.regexp_replace(F.coalesce("path", F.lit("")), r"/?[^/]*$", "")
+    directory = F.regexp_replace("path", r"/?[^/]*$", "")
     is_file = F.coalesce(name.rlike(FILE_NAME), F.lit(False))
     # A licence file is compared as a whole and by its first words, any other text notice by notice.
     opening = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "), 1, _OPENING), " ")

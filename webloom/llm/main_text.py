@@ -18,7 +18,7 @@ from webloom.llm.common import values
 
 #: Elements that never hold article text.
 DROPPED = frozenset(
-    """script style noscript template iframe object embed svg math canvas audio video nav footer aside form button input
+    """script style noscript template iframe object embed svg math canvas audio video nav footer aside button input
     select textarea dialog menu title head meta link map""".split()
 )
 #: Elements whose text runs on with the text around them; all others begin a new block.
@@ -27,18 +27,45 @@ INLINE = frozenset(
     span strike strong sub sup time tt u var wbr""".split()
 )
 PARAGRAPHS = frozenset("p pre blockquote li dt dd td th h1 h2 h3 h4 h5 h6 figcaption".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words in a class, id or role that mark menus, notices, adverts and the like.
 MARKS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments commentlist consent
-    contentinfo cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    notices pager pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup
-    skip social sponsor sponsored subscribe subscription toolbar widget widgets""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs consent contentinfo cookie cookies
+    disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup
+    promo promoted promotion related search share sharing sidebar signup skip social sponsor sponsored subscribe subscription
+    toolbar widget widgets""".split()
 )
+#: Words that mark what readers wrote.
+COMMENTS = frozenset("comment comments commentlist disqus replies reply respond".split())
 ARTICLE = ("article", "main")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_boilerplate(el: Element, in_article: bool) -> bool:
+def main_elements(root: Element) -> set[int]:
+    """Elements that hold an article or most of the page's text, whatever they are called."""
+    texts: dict[int, int] = {}
+    main: set[int] = set()
+    todo: list[tuple[Element, bool]] = [(root, False)]
+    while todo:
+        el, seen = todo.pop()
+        children = [c for c in el.children if not isinstance(c, str) and c.tag not in DROPPED]
+        if not seen:
+            todo.append((el, True))
+            todo.extend((c, False) for c in children if not marked(c, COMMENTS))
+            continue
+        own = sum(len(c.strip()) for c in el.children if isinstance(c, str))
+        texts[id(el)] = own + sum(texts.get(id(c), 0) for c in children)
+        if el.tag in ARTICLE or any(id(c) in main for c in children):
+            main.add(id(el))
+    return main | {el for el, n in texts.items() if 2 * n > texts[id(root)]}
+
+
+def marked(el: Element, words: frozenset[str]) -> bool:
+    """Whether one of ``words`` is part of an element's class, id or role. Parts of a line, such as words in code, have no such names."""
+    names = " ".join(el.attrs.get(k, "") for k in ("class", "id", "role"))
+    return bool(names) and el.tag not in INLINE and any(part.lower() in words for part in _NAME_PARTS.findall(names))
+
+
+def is_boilerplate(el: Element, in_article: bool, main: set[int]) -> bool:
     """Whether an element holds something else than article text, by its tag and its names."""
     attrs = el.attrs
     if el.tag in DROPPED or (el.tag == "header" and not in_article) or "hidden" in attrs or attrs.get("aria-hidden") == "true":
@@ -47,8 +74,7 @@ def is_boilerplate(el: Element, in_article: bool) -> bool:
         return True
     if el.tag in ("body", "html", "main"):
         return False
-    names = " ".join(attrs.get(k, "") for k in ("class", "id", "role"))
-    return bool(names) and any(part.lower() in MARKS for part in _NAME_PARTS.findall(names))
+    return marked(el, COMMENTS) or (id(el) not in main and (el.tag == "form" or marked(el, MARKS)))
 
 
 class Block:
@@ -65,6 +91,7 @@ def blocks_of(root: Element) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked, around = 0, (root,)
+    main = main_elements(root)
 
     def end() -> None:
         nonlocal linked
@@ -87,7 +114,7 @@ def blocks_of(root: Element) -> list[Block]:
             continue
         elif node.tag == "br":
             parts.append("\n")
-        elif not is_boilerplate(node, in_article):
+        elif not is_boilerplate(node, in_article, main):
             inside = path if node.tag in INLINE else (*path, node)
             if inside is not path:
                 todo.append((None, (*path,), link, in_article))

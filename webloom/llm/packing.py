@@ -147,9 +147,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     cut = texts.mapInArrow(_windows(tokenizer, end_id, window), "doc_id long, start long, length long, doc_tokens long, ids binary")
     pieces = stored(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
-    lengths = pieces.select("piece", "length", F.ceil(F.col("length") / size).cast("long").alias("class"))
-    ranked = running(lengths, "piece", F.lit(1), "rank", ("class",))
     full = F.col("length") == window
+    # Full windows have a class of their own: their ranks are the numbers of their sequences.
+    lengths = pieces.select("piece", "length", F.when(full, 0).otherwise(F.ceil(F.col("length") / size)).cast("long").alias("class"))
+    ranked = running(lengths, "piece", F.lit(1), "rank", ("class",))
     counts = np.zeros(window // size + 1, np.int64)
     for row in lengths.where(~full).groupBy("class").count().collect():
         counts[row["class"]] = row["count"]

@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs are certified on labelled texts.
 
 Each text gets a few signals, such as the share of symbols. All signals are put on
-one scale of severity, on which the usual limit of each is the middle. A stratum has one cutoff on
+one scale of severity, on which the usual limit of each, taken from some labelled texts, is the middle. A stratum has one cutoff on
 that scale: a text is rejected if any of its signals reaches it. The cutoff is
 chosen from labelled texts so that, with high confidence, at most a stated share of
 good texts is rejected: every candidate must pass an exact binomial test.
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from webloom.llm.common import stored, struct_of, values
 from webloom.llm.words import WordCodes, repeated_words
 
-#: Signals and the value from which prose is usually taken for junk. Each lies between 0 and 1, and a higher value is worse.
-LIMITS = {"symbol_share": 0.03, "capital_share": 0.3, "exclamation_share": 0.05, "duplicate_line_share": 0.3, "repeated_word_share": 0.5}
-SIGNALS = tuple(LIMITS)
+#: Signals of junk. Each lies between 0 and 1, and a higher value is worse.
+SIGNALS = ("symbol_share", "capital_share", "exclamation_share", "duplicate_line_share", "repeated_word_share")
 #: Steps of severity at which cutoffs are tried.
 LEVELS = 100
 
@@ -56,10 +55,10 @@ def measures(texts: pa.Array) -> pa.Array:
     return struct_of([measure(t, codes) for t in values(texts)], _MEASURES)
 
 
-def with_measures(docs: DataFrame, column: str) -> DataFrame:
-    """Add the measures of ``text`` as one struct column."""
+def with_measures(docs: DataFrame, column: str, text: str = "text") -> DataFrame:
+    """Add the measures of column ``text`` as one struct column."""
     kind = ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'double'}" for f in _MEASURES)
-    return docs.withColumn(column, F.arrow_udf(measures, kind)(F.col("text").cast("binary")))
+    return docs.withColumn(column, F.arrow_udf(measures, kind)(F.col(text).cast("binary")))
 
 
 def passes_test(rejected: int, good: int, risk: float, error: float) -> bool:
@@ -95,30 +94,42 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: floa
     return best
 
 
-def severity(signal: str) -> Column:
+def usual_limits(labelled: DataFrame) -> dict[str, float]:
+    """The value of each signal that 99.9 % of good texts stay below, between 0.01 and 0.9."""
+    found = labelled.where("quality = 1").agg(*[F.percentile_approx(s, 0.999, 10_000).alias(s) for s in SIGNALS]).first()
+    return {s: min(max(found[s] or 0.0, 0.01), 0.9) for s in SIGNALS}
+
+
+def severity(signal: str, limit: float) -> Column:
     """How bad a signal's value is, from 0 to ``LEVELS``: 1 is the worst value, the signal's limit lies in the middle.
 
-    The scale is fixed before any label is seen. Cutoffs on it can therefore be
+    The scale must not depend on the texts that certify a cutoff. Cutoffs on it can then be
     tested one after the other without a correction for the number of signals.
     """
-    level = F.floor(LEVELS * (1 - F.log(F.col(signal)) / (2 * math.log(LIMITS[signal]))) + 1e-9)
+    level = F.floor(LEVELS * (1 - F.log(F.col(signal)) / (2 * math.log(limit))) + 1e-9)
     return F.when(F.col(signal) > 0, F.greatest(level, F.lit(0))).otherwise(0).cast("int")
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """The certified cutoff per stratum from all labelled texts: ``stratum`` and ``cutoff``, a severity.
+def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> tuple[DataFrame, dict[str, float]]:
+    """The certified cutoff per stratum from all labelled texts (``stratum`` and ``cutoff``, a severity), and the limits of the scale.
 
-    ``measured`` has ``doc_id``, ``stratum`` and the signals; ``labels`` has
+    A quarter of the texts, chosen by their content, sets the limits; the others certify the
+    cutoffs. Each text counts once, however many rows repeat it.
+    ``measured`` has ``doc_id``, ``text_key``, ``stratum`` and the signals; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad, other rows are ignored). With
     confidence ``1 - error`` over all strata together, at most the share ``risk``
     of good texts is rejected in each stratum, by all signals together. The error is
     divided among the strata. A stratum with too few labels to prove anything gets
-    no cutoff: with four strata and the default risk, one with fewer than 86 good texts.
+    no cutoff: with four strata and the default risk, one with fewer than 86 good texts to certify it.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    texts = measured.join(known, "doc_id").groupBy("stratum", "text_key")
+    texts = texts.agg(F.min("quality").alias("quality"), *[F.first(s).alias(s) for s in SIGNALS])
+    sets_limits = F.pmod("text_key", F.lit(4)) == 0
+    limits = usual_limits(texts.where(sets_limits))
     counts = (
-        measured.join(known, "doc_id")
-        .groupBy("stratum", F.greatest(*map(severity, SIGNALS)).alias("level"))
+        texts.where(~sets_limits)
+        .groupBy("stratum", F.greatest(*[severity(s, limits[s]) for s in SIGNALS]).alias("level"))
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     )
     strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
@@ -128,13 +139,13 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, erro
         level = certified_cutoff(good, bad, risk, error / int(table["strata"].iloc[0]))
         return pd.DataFrame({"stratum": table["stratum"].iloc[:1], "cutoff": pd.array([level], "Int32")})
 
-    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int")
+    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int"), limits
 
 
-def _verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _verdict(measured: DataFrame, cutoffs: DataFrame, limits: dict[str, float]) -> DataFrame:
     """Add ``base_failed``, ``failed_signals`` and ``kept`` to rows with measures and a ``stratum``."""
     cuts = cutoffs.select("stratum", F.col("cutoff").alias("_cut"))
-    failed = F.array_compact(F.array(*[F.when(severity(s) >= F.col("_cut"), F.lit(s)) for s in SIGNALS]))
+    failed = F.array_compact(F.array(*[F.when(severity(s, limits[s]) >= F.col("_cut"), F.lit(s)) for s in SIGNALS]))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         measured.join(cuts, "stratum", "left")
@@ -161,7 +172,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
     count once, as bad if one of them says so.
     """
     measured = _measured(docs, stratum)
-    return _verdict(measured, fit_cutoffs(measured, labels, risk, error)).select(
+    return _verdict(measured, *fit_cutoffs(measured, labels, risk, error)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_signals"
     )
 
@@ -171,7 +182,9 @@ def accepted(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: fl
 
     Texts are measured a second time rather than moved to their verdicts.
     """
-    cutoffs = stored(fit_cutoffs(_measured(docs, stratum), labels, risk, error), "cutoffs")
-    columns = with_measures(docs.select(F.struct(*docs.columns).alias("_row"), "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")), "_m")
-    judged = _verdict(columns.select("_row", "stratum", "_m.*"), cutoffs)
+    cutoffs, limits = fit_cutoffs(_measured(docs, stratum), labels, risk, error)
+    cutoffs = stored(cutoffs, "cutoffs")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))
+    strata = F.coalesce(F.col(f"_row.{stratum}").cast("string"), F.lit("")).alias("stratum")
+    judged = _verdict(with_measures(rows, "_m", "_row.text").select("_row", strata, "_m.*"), cutoffs, limits)
     return judged.where("kept").select("_row.*")
