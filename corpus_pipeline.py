@@ -34,10 +34,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat benchmark passages of ten words or more; shorter ones, such as "Yes", occur by chance."""
-    found = with_passages(docs, read(spark, sf_dir, "benchmark"), "_found")
-    lengths = F.zip_with("_found.starts", "_found.ends", lambda start, end: end - start)
-    return found.where(~F.exists(lengths, lambda n: n >= 10)).drop("_found")
+    """Drop the documents that repeat ten words of the benchmark in a row; shorter items, such as "Yes", occur by chance."""
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    found = with_passages(docs, read(spark, sf_dir, "benchmark").where(words >= 10), "_found")
+    return found.where(F.size("_found.starts") == 0).drop("_found")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
