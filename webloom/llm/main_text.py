@@ -41,8 +41,9 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def main_elements(root: Element) -> set[int]:
-    """Elements that hold an article or most of the page's text, whatever they are called."""
+    """Elements that hold an article or nearly all of the page's text, whatever they are called."""
     texts: dict[int, int] = {}
+    free: dict[int, int] = {}  # text that no name marks as something else
     main: set[int] = set()
     todo: list[tuple[Element, bool]] = [(root, False)]
     while todo:
@@ -54,9 +55,10 @@ def main_elements(root: Element) -> set[int]:
             continue
         own = sum(len(c.strip()) for c in el.children if isinstance(c, str))
         texts[id(el)] = own + sum(texts.get(id(c), 0) for c in children)
+        free[id(el)] = own + sum(free.get(id(c), 0) for c in children if c.tag != "form" and not marked(c, MARKS))
         if el.tag in ARTICLE or any(id(c) in main for c in children):
             main.add(id(el))
-    return main | {el for el, n in texts.items() if 2 * n > texts[id(root)]}
+    return main | {el for el, n in texts.items() if 2 * n > texts[id(root)] and n >= 9 * free[id(root)]}
 
 
 def marked(el: Element, words: frozenset[str]) -> bool:
