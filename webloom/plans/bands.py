@@ -25,6 +25,7 @@ from webloom.operators.bands import (
     parse_band_query,
     theme_bands,
 )
+from webloom.operators.fitting import fit_bands
 from webloom.operators.ordered import ordered_scan
 from webloom.plans.events import events, page_sites
 from webloom.sources.tables import read_table
@@ -210,3 +211,9 @@ def style_rule_reach(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
     )
     return out.withColumn("share", F.when(F.col("loads") > 0, F.col("matched") / F.col("loads")))
+
+
+def theme_band_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Seven bands per theme that fit the widths its visitors really have, a proposal for its next stylesheet."""
+    rows = loads(spark, root).where(F.col("theme_id").isNotNull())
+    return fit_bands(rows, "theme_id", F.col("viewport_w"))

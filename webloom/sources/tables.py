@@ -99,6 +99,24 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("page_id", T.LongType()),
         ]
     ),
+    "panel_settings": T.StructType(
+        [
+            T.StructField("site_id", T.LongType()),
+            T.StructField("hide_on_click", T.BooleanType()),
+            T.StructField("hide_on_escape", T.BooleanType()),
+            T.StructField("hide_on_swipe", T.BooleanType()),
+            T.StructField("side", T.StringType()),
+            T.StructField("delay_ms", T.IntegerType()),
+        ]
+    ),
+    "page_batches": T.StructType([T.StructField("page_id", T.LongType()), T.StructField("batch_no", T.LongType())]),
+    "link_checks": T.StructType(
+        [
+            T.StructField("url", T.StringType()),
+            T.StructField("checked_at", T.TimestampType()),
+            T.StructField("status", T.IntegerType()),
+        ]
+    ),
 }
 
 
