@@ -2,21 +2,19 @@
 
 All rules are sequential per key (a page view or a gallery), ordered by
 ``(ts, event_id)``. They are written as running sums and carried values
-(:mod:`webloom.operators.ordered`), so a busy key is split across tasks, and
-as small per-burst folds where the rule really is a fold:
+(:mod:`webloom.operators.ordered`), so a busy key is split across tasks:
 
 - swipes: a move is matched to the latest touch start before it (a carried
   value); the first qualifying move of each start is the swipe.
 - throttle: an event at least ``hold`` after its predecessor is always
-  accepted, so events split into independent bursts; each burst is folded
-  with ``aggregate`` from its first event, a minute at a time.
+  accepted, so events split into independent bursts, which are worked out a
+  minute at a time (:mod:`webloom.operators.holds`).
 - panel episodes: the state after each event is the last hide flipped once per
   toggle since (:func:`webloom.operators.ordered.toggle_state`); each open is
   paired with the next close.
-- lightbox: attempts split into bursts and chunks the same way; each burst is
-  chained through its chunks twice (entering with an image shown and
-  without), and the entering state of each burst is a two-state switch over
-  bursts, because a burst either sets the state, keeps it or flips it.
+- lightbox: attempts split into bursts the same way; the entering state of each
+  burst is a two-state switch over bursts, because a burst either sets what is
+  shown, keeps it or flips it.
 
 Inputs are raw rows; rows with null ``ts`` are dropped and a repeated
 ``event_id`` counts once.
@@ -26,10 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from webloom.operators.holds import run_exits, run_outcomes
 from webloom.operators.links import is_media
 from webloom.operators.ordered import BUCKET_US, ordered_scan, toggle_state
 
@@ -106,32 +104,99 @@ def detect_swipes(
     )
 
 
-def _bursts(rows: DataFrame, key: list[str], hold_us: int, bucket_us: int) -> DataFrame:
-    """Mark bursts of each key: a burst starts at an event ``hold_us`` or more after its predecessor.
+CHUNK_US = 60_000_000  # bursts are worked out in one-minute chunks
 
-    Adds ``burst_start`` and ``lead_us``, the start time of the row's burst in
-    microseconds, which also identifies the burst within its key. Rows are
-    deduplicated on ``event_id`` on the way.
+
+def _held(
+    rows: DataFrame, key: list[str], opens: str | None, keep: tuple[str, ...], hold_us: int, bucket_us: int, chunk_us: int
+) -> DataFrame:
+    """Add to every row its ``status`` under the hold of its key, and ``end_us``, the time of the next accepted row.
+
+    ``opens`` names the flag of rows that are accepted whenever the key is unlocked; other rows also need
+    something to be shown (see :mod:`webloom.operators.holds`). Without it all rows are of the first kind.
+    Copies of a row (by ``event_id``) count once.
+
+    Rows are shuffled once, into chunks of ``chunk_us``. The first unlocked row of a chunk is one of its few rows in
+    the first ``hold_us``, or the first after that, so the end of the chunk is worked out for each of those, with something
+    shown and without. Chunks that follow each other within the hold form a burst and are chained through these
+    small maps; each burst's effect on what is shown (it sets, keeps or flips it) gives the state in which
+    the next one starts. No array holds more than one chunk of rows.
     """
-    rows = ordered_scan(
-        rows, key, "ts", "event_id", {"_prev": ("last_before", F.col("ts"))}, bucket_us, dedupe="event_id"
-    )
-    starts = F.col("_prev").isNull() | ((_micros("ts") - _micros("_prev")) >= hold_us)
-    rows = rows.withColumn("burst_start", starts).drop("_prev")
-    lead = F.when(F.col("burst_start"), _micros("ts"))
-    return ordered_scan(rows, key, "ts", "event_id", {"lead_us": ("last", lead)}, bucket_us).withColumn(
-        "burst", F.col("lead_us")
+    # The key as one struct is never null itself, so that rows with a null key meet by plain equality.
+    rows = rows.withColumns({"_of": F.struct(*key), "chunk": F.floor(_micros("ts") / F.lit(chunk_us)).cast("long")})
+    item = F.struct(_micros("ts").alias("us"), "event_id", "ts", *keep)
+    by_chunk = rows.groupBy("_of", "chunk").agg(F.array_sort(F.collect_list(item)).alias("_all"))
+    once = F.filter("_all", lambda e, i: (i == 0) | (F.get("_all", i - 1)["event_id"] != e["event_id"]))
+    by_chunk = by_chunk.select("_of", "chunk", once.alias("evs"))
+    us = F.transform("evs", lambda e: e["us"])
+    flags = F.transform("evs", lambda e: e[opens] if opens else F.lit(True))
+
+    first = F.get("evs", 0)
+    early = F.size(F.filter("evs", lambda e: e["us"] < (F.col("chunk") * chunk_us + hold_us)))
+    maps = by_chunk.select(
+        "_of", "chunk", first.alias("first"), F.get("evs", F.size("evs") - 1)["us"].alias("last_us"),
+        run_exits(hold_us, us, flags, (early + 1).cast("long")).alias("m"),
+    )
+    in_order = Window.partitionBy("_of").orderBy("chunk")
+    gap = F.col("first.us") - F.lag("last_us").over(in_order)
+    maps = maps.withColumn("_starts", F.coalesce(gap >= hold_us, F.lit(True)).cast("int"))
+    per_burst = maps.withColumn("burst", F.sum("_starts").over(in_order)).groupBy("_of", "burst").agg(
+        F.min(F.struct("first.ts", "first.event_id")).alias("first"),
+        F.array_sort(F.collect_list(F.struct("chunk", "m"))).alias("chunks"),
     )
+    picks_type = "array<struct<chunk:long,at:int,entry_shown:boolean,entry_us:long>>"
 
+    def chain(shown: bool) -> Column:
+        def step(acc, ch):
+            fits = F.filter(
+                ch["m"],
+                lambda x: (x["entry_shown"] == acc["shown"])
+                & (acc["lock"].isNull() | (x["us"] >= acc["lock"] + hold_us)),
+            )
+            pick = F.get(fits, 0)
+            chosen = F.struct(
+                ch["chunk"].alias("chunk"),
+                F.coalesce(pick["at"], F.lit(-1)).alias("at"),
+                acc["shown"].alias("entry_shown"),
+                pick["us"].alias("entry_us"),
+            )
+            return F.struct(
+                F.coalesce(pick["lock"], acc["lock"]).alias("lock"),
+                F.coalesce(pick["shown"], acc["shown"]).alias("shown"),
+                F.array_append(acc["picks"], chosen).alias("picks"),
+            )
 
-CHUNK_US = 60_000_000  # bursts are folded in one-minute chunks
-
+        init = F.struct(
+            F.lit(None).cast("long").alias("lock"), F.lit(shown).alias("shown"), F.array().cast(picks_type).alias("picks")
+        )
+        return F.aggregate("chunks", init, step)
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Inner join on ``on`` where a null key matches a null key (a key of its own)."""
-    cond = [left[c].eqNullSafe(right[c]) for c in on]
-    extra = [c for c in right.columns if c not in on]
-    return left.join(right, cond).select(left["*"], *[right[c] for c in extra])
+    bursts = per_burst.select("_of", "first.ts", "first.event_id", "chunks").withColumn("from_closed", chain(False))
+    if opens:
+        bursts = bursts.withColumn("from_shown", chain(True)).drop("chunks")
+        # A burst maps the entering state to its leaving state: a constant, the identity or a flip.
+        h, s_ = F.col("from_closed.shown"), F.col("from_shown.shown")
+        effect = F.when(h == s_, F.when(h, "show").otherwise("hide")).when(h, "toggle")
+        bursts = toggle_state(
+            bursts, ["_of"], "ts", "event_id", effect, bucket_us, extra={"next_burst_us": ("next", _micros("ts"))}
+        )
+        picks = F.when(F.col("shown_before"), F.col("from_shown.picks")).otherwise(F.col("from_closed.picks"))
+    else:
+        bursts = bursts.withColumn("next_burst_us", F.lit(None).cast("long"))
+        picks = F.col("from_closed.picks")
+    # Where the next chunk has an unlocked row, that is the next accepted one after the end of this chunk.
+    picks = F.transform(
+        picks,
+        lambda p, i: p.withField(
+            "next_entry_us", F.when(F.get(picks, i + 1)["at"] >= 0, F.get(picks, i + 1)["entry_us"])
+        ),
+    )
+    chosen = bursts.select("_of", "next_burst_us", F.inline(picks))
+    joined = by_chunk.join(chosen, ["_of", "chunk"])
+    joined = joined.withColumn("_outcomes", run_outcomes(hold_us, us, flags, F.col("at"), F.col("entry_shown")))
+    steps = F.zip_with("evs", "_outcomes", lambda e, o: F.struct(e["event_id"], e["ts"], *[e[c] for c in keep], o["status"], o["end_us"]))
+    later = F.coalesce("next_entry_us", "next_burst_us").alias("_later")
+    return joined.select("_of.*", later, F.inline(steps)).withColumn("end_us", F.coalesce("end_us", "_later")).drop("_later")
 
 
 def throttle_events(
@@ -147,71 +212,10 @@ def throttle_events(
     ``hold`` is a ``timedelta`` or whole microseconds (default 600 ms). The
     hold runs from the last accepted event; a dropped event does not extend
     it, and an event exactly ``hold`` later is accepted.
-
-    Bursts (runs of events less than ``hold_us`` apart) are independent and
-    start with an accepted event. A burst is cut into chunks of ``chunk_us``;
-    the first accepted event of a chunk is one of its few events in the first
-    ``hold_us`` (or the first after that), so each chunk is folded once from
-    every such entry, and the chunks of a burst are chained through those
-    entry-to-exit maps. No array holds more than one chunk of events.
     """
-    hold_us = hold_micros(hold)
     rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
-    rows = _bursts(rows, [key], hold_us, bucket_us)
-    rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
-    item = F.struct(_micros("ts").alias("us"), "event_id", "ts", *keep)
-    events_by_chunk = rows.groupBy(key, "burst", "lead_us", "chunk").agg(
-        F.array_sort(F.collect_list(item)).alias("evs")
-    )
-
-    kept_type = T.ArrayType(T.StructType([rows.schema["event_id"], rows.schema["ts"]] + [rows.schema[c] for c in keep]))
-    start_us = F.col("lead_us") + F.col("chunk") * F.lit(chunk_us)
-    early = F.size(F.filter("evs", lambda e: e["us"] < start_us + hold_us))
-    n_entries = F.when(F.col("chunk") == 0, 1).otherwise(F.least(early + 1, F.size("evs")))
-
-    def kept(e):
-        return F.struct(e["event_id"], e["ts"], *[e[c] for c in keep])
-
-    def fold_from(entry, j):
-        init = F.struct(entry["us"].alias("last"), F.array(kept(entry)).cast(kept_type).alias("kept"))
-        later = F.slice("evs", j + 2, F.greatest(F.size("evs"), F.lit(1)))
-        out = F.aggregate(
-            later,
-            init,
-            lambda acc, e: F.when(
-                e["us"] - acc["last"] >= hold_us,
-                F.struct(e["us"].alias("last"), F.array_append(acc["kept"], kept(e)).alias("kept")),
-            ).otherwise(acc),
-        )
-        return F.struct(entry["event_id"].alias("id"), entry["us"].alias("us"), out["last"].alias("exit"), out["kept"].alias("kept"))
-
-    chunks = events_by_chunk.select(
-        key, "burst", "chunk", F.transform(F.slice("evs", 1, n_entries), fold_from).alias("entries")
-    )
-    maps = chunks.select(
-        key, "burst", F.struct("chunk", F.transform("entries", lambda x: F.struct(x["id"], x["us"], x["exit"])).alias("m")).alias("c")
-    )
-    per_burst = maps.groupBy(key, "burst").agg(F.array_sort(F.collect_list("c")).alias("chunks"))
-    pick_type = T.ArrayType(T.StructType([T.StructField("chunk", T.LongType()), T.StructField("id", T.LongType())]))
-
-    def step(acc, ch):
-        eligible = F.filter(ch["m"], lambda x: x["us"] >= acc["exit"] + hold_us)
-        pick = F.when(ch["chunk"] == 0, F.get(ch["m"], 0)).otherwise(F.get(eligible, 0))
-        return F.struct(
-            F.coalesce(pick["exit"], acc["exit"]).alias("exit"),
-            F.when(pick.isNull(), acc["picks"])
-            .otherwise(F.array_append(acc["picks"], F.struct(ch["chunk"].alias("chunk"), pick["id"].alias("id"))))
-            .alias("picks"),
-        )
-
-    init = F.struct(F.lit(None).cast("long").alias("exit"), F.array().cast(pick_type).alias("picks"))
-    picks = per_burst.select(key, "burst", F.inline(F.aggregate("chunks", init, step)["picks"]))
-    # Fold each chunk once more, from its chosen entry only.
-    chosen = _join_null_safe(events_by_chunk, picks, [key, "burst", "chunk"])
-    at = F.array_position(F.transform("evs", lambda e: e["event_id"]), F.col("id")).cast("int") - 1
-    entry = F.get("evs", at)
-    accepted = chosen.select(key, F.inline(fold_from(entry, at)["kept"]))
-    return accepted.select("event_id", key, "ts", *keep)
+    steps = _held(rows, [key], None, keep, hold_micros(hold), bucket_us, chunk_us)
+    return steps.where(F.col("status") == "accepted").select("event_id", key, "ts", *keep)
 
 
 def panel_actions(panel_col: str = "panel_id", all_hides: bool = False) -> Column:
@@ -285,58 +289,14 @@ def lightbox_attempts(events: DataFrame, keep: tuple[str, ...] = ("page_id",)) -
     return rows.select("view_id", "gallery_ix", "event_id", "ts", "kind", "href", *keep)
 
 
-_STEP = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("href", T.StringType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
-def _lightbox_step(hold_us: int):
-    def step(acc, e):
-        locked = acc["lock"].isNotNull() & (e["us"] - acc["lock"] < hold_us)
-        status = (
-            F.when(locked, "locked")
-            .when(e["kind"] == "open", "accepted")
-            .when(acc["shown"], "accepted")
-            .otherwise("idle")
-        )
-        ok = status == "accepted"
-        return F.struct(
-            F.when(ok, e["us"]).otherwise(acc["lock"]).alias("lock"),
-            F.when(ok, e["kind"] == "open").otherwise(acc["shown"]).alias("shown"),
-            F.array_append(acc["steps"], _as_step(e, status)).alias("steps"),
-        )
-
-    return step
-
-
-def _as_step(e, status: Column) -> Column:
-    return F.struct(e["event_id"], e["ts"], e["kind"], e["href"], e["page_id"], status.alias("status"))
-
-
-def _fold_chunk(evs: Column, at: Column, shown: Column, hold_us: int) -> Column:
-    """Fold a chunk's attempts from position ``at`` (unlocked) with the image ``shown`` or not.
-
-    Attempts before ``at`` came within the hold of an earlier accepted one and
-    are locked. Gives ``struct(lock, shown, steps)``; ``lock`` is the last
-    accepted time in the chunk, or null.
-    """
-    before = F.transform(F.slice(evs, 1, at), lambda e: _as_step(e, F.lit("locked")))
-    init = F.struct(F.lit(None).cast("long").alias("lock"), shown.alias("shown"), before.cast(T.ArrayType(_STEP)).alias("steps"))
-    rest = F.slice(evs, at + 1, F.greatest(F.size(evs), F.lit(1)))
-    return F.aggregate(rest, init, _lightbox_step(hold_us))
-
-
 def lightbox_steps(
-    events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US, chunk_us: int = CHUNK_US
+    events: DataFrame,
+    hold_us: int | dt.timedelta = HOLD_US,
+    bucket_us: int = BUCKET_US,
+    chunk_us: int = CHUNK_US,
+    keep: tuple[str, ...] = ("page_id",),
 ) -> DataFrame:
-    """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, page_id, status, ends_at``.
+    """Every lightbox attempt with its outcome: ``view_id, gallery_ix, event_id, ts, kind, href, <keep>, status, ends_at``.
 
     ``ends_at`` is set on accepted opens: when the image stops being shown (the
     gallery's next accepted attempt), null if it never does.
@@ -344,126 +304,28 @@ def lightbox_steps(
     ``status`` is ``accepted``, ``locked`` (less than ``hold_us`` after the
     gallery's last accepted attempt) or ``idle`` (an unlocked close while no
     image is shown). A gallery starts closed; rejected attempts set no lock.
-
-    Attempts split into bursts (gaps under ``hold_us``), and bursts into chunks
-    of ``chunk_us``, as in :func:`throttle_events`. Each chunk is folded from
-    each possible entry (an attempt near its start, with or without an image
-    shown); each burst is chained through its chunks from both entering
-    states, which shows whether it sets, keeps or flips the state; and the
-    entering state of every burst follows from those effects
-    (:func:`webloom.operators.ordered.toggle_state`).
     """
     key = ["view_id", "gallery_ix"]
-    hold_us = hold_micros(hold_us)
-    rows = _bursts(lightbox_attempts(events), key, hold_us, bucket_us)
-    rows = rows.withColumn("chunk", F.floor((_micros("ts") - F.col("lead_us")) / F.lit(chunk_us)).cast("long"))
-    item = F.struct(_micros("ts").alias("us"), "event_id", "ts", "kind", "href", "page_id")
-    by_chunk = rows.groupBy(*key, "burst", "lead_us", "chunk").agg(F.array_sort(F.collect_list(item)).alias("evs"))
-
-    start_us = F.col("lead_us") + F.col("chunk") * F.lit(chunk_us)
-    early = F.size(F.filter("evs", lambda e: e["us"] < start_us + hold_us))
-    n_entries = F.when(F.col("chunk") == 0, 1).otherwise(F.least(early + 1, F.size("evs")))
-    entries = F.slice(F.transform("evs", lambda e, i: F.struct(i.alias("at"), e["us"].alias("us"))), 1, n_entries)
-
-    def outcomes(shown: bool):
-        def one(c):
-            r = _fold_chunk(F.col("evs"), c["at"], F.lit(shown), hold_us)
-            return F.struct(c["at"], c["us"], F.lit(shown).alias("entry_shown"), r["lock"], r["shown"])
-
-        return F.transform(entries, one)
-
-    maps = by_chunk.select(
-        *key,
-        "burst",
-        F.get("evs", 0).alias("first"),
-        F.struct("chunk", F.concat(outcomes(False), outcomes(True)).alias("m")).alias("c"),
-    )
-    per_burst = maps.groupBy(*key, "burst").agg(
-        F.min(F.when(F.col("c.chunk") == 0, F.struct(F.col("first.ts").alias("ts"), F.col("first.event_id").alias("event_id")))).alias("first"),
-        F.array_sort(F.collect_list("c")).alias("chunks"),
-    )
-    pick_type = T.ArrayType(
-        T.StructType(
-            [
-                T.StructField("chunk", T.LongType()),
-                T.StructField("at", T.IntegerType()),
-                T.StructField("entry_shown", T.BooleanType()),
-                T.StructField("entry_us", T.LongType()),
-            ]
-        )
-    )
-
-    def chain(shown: bool) -> Column:
-        def step(acc, ch):
-            fits = F.filter(
-                ch["m"],
-                lambda x: (x["entry_shown"] == acc["shown"])
-                & (acc["lock"].isNull() | (x["us"] >= acc["lock"] + hold_us)),
-            )
-            pick = F.get(fits, 0)
-            chosen = F.struct(
-                ch["chunk"].alias("chunk"),
-                F.coalesce(pick["at"], F.lit(-1)).alias("at"),
-                acc["shown"].alias("entry_shown"),
-                pick["us"].alias("entry_us"),
-            )
-            return F.struct(
-                F.coalesce(pick["lock"], acc["lock"]).alias("lock"),
-                F.coalesce(pick["shown"], acc["shown"]).alias("shown"),
-                F.array_append(acc["picks"], chosen).alias("picks"),
-            )
-
-        init = F.struct(
-            F.lit(None).cast("long").alias("lock"), F.lit(shown).alias("shown"), F.array().cast(pick_type).alias("picks")
-        )
-        return F.aggregate("chunks", init, step)
-
-    bursts = per_burst.select(
-        *key, F.col("first.ts").alias("ts"), F.col("first.event_id").alias("event_id"),
-        chain(False).alias("from_closed"), chain(True).alias("from_shown"), "burst",
-    )
-    # A burst maps the entering state to its leaving state: a constant, the identity or a flip.
-    h, s_ = F.col("from_closed.shown"), F.col("from_shown.shown")
-    effect = F.when(h == s_, F.when(h, "show").otherwise("hide")).when(h, "toggle")
-    bursts = toggle_state(
-        bursts, key, "ts", "event_id", effect, bucket_us, extra={"next_burst_us": ("next", _micros("ts"))}
-    )
-    picks = F.when(F.col("shown_before"), F.col("from_shown.picks")).otherwise(F.col("from_closed.picks"))
-    # Where the next chunk's entry is accepted, it is when an image shown at the end of this chunk ends.
-    picks = F.transform(
-        picks,
-        lambda p, i: p.withField(
-            "next_entry_us", F.when(F.get(picks, i + 1)["at"] >= 0, F.get(picks, i + 1)["entry_us"])
-        ),
-    )
-    chosen = bursts.select(*key, "burst", "next_burst_us", F.inline(picks))
-    # Fold each chunk once more, from its chosen entry only (at -1: every attempt is locked).
-    joined = _join_null_safe(by_chunk, chosen, [*key, "burst", "chunk"])
-    steps = F.when(
-        F.col("at") < 0, F.transform("evs", lambda e: _as_step(e, F.lit("locked")))
-    ).otherwise(_fold_chunk(F.col("evs"), F.col("at"), F.col("entry_shown"), hold_us)["steps"])
-    later_end = F.coalesce(F.col("next_entry_us"), F.col("next_burst_us"))
-
-    def with_end(step, i):
-        after = F.filter(F.slice(F.col("_steps"), i + 2, F.greatest(F.size("_steps"), F.lit(1))), lambda x: x["status"] == "accepted")
-        end_us = F.coalesce(F.unix_micros(F.get(after, 0)["ts"]), later_end)
-        shown_open = (step["status"] == "accepted") & (step["kind"] == "open")
-        return step.withField("ends_at", F.when(shown_open, F.timestamp_micros(end_us)))
-
-    joined = joined.withColumn("_steps", steps)
-    return joined.select(*key, F.inline(F.transform("_steps", with_end)))
+    rows = lightbox_attempts(events, keep).withColumn("opens", F.col("kind") == "open")
+    steps = _held(rows, key, "opens", ("kind", "href", *keep, "opens"), hold_micros(hold_us), bucket_us, chunk_us)
+    shown = F.col("opens") & (F.col("status") == "accepted")
+    return steps.withColumn("ends_at", F.when(shown, F.timestamp_micros("end_us"))).drop("opens", "end_us")
 
 
 def lightbox_views(
-    events: DataFrame, hold_us: int | dt.timedelta = HOLD_US, bucket_us: int = BUCKET_US, chunk_us: int = CHUNK_US
+    events: DataFrame,
+    hold_us: int | dt.timedelta = HOLD_US,
+    bucket_us: int = BUCKET_US,
+    chunk_us: int = CHUNK_US,
+    keep: tuple[str, ...] = ("page_id",),
 ) -> DataFrame:
-    """One row per accepted open: ``view_id, gallery_ix, open_event_id, opened_at, href, closed_at, dwell_us, page_id``.
+    """One row per accepted open: ``view_id, gallery_ix, open_event_id, opened_at, href, closed_at, dwell_us, <keep>``.
 
     ``closed_at`` is the time of the gallery's next accepted attempt (a close,
     or an open that replaces the image), null if none.
     """
     key = ["view_id", "gallery_ix"]
-    steps = lightbox_steps(events, hold_us, bucket_us, chunk_us)
+    steps = lightbox_steps(events, hold_us, bucket_us, chunk_us, keep)
     opens = steps.where((F.col("status") == "accepted") & (F.col("kind") == "open"))
     return opens.select(
         *key,
@@ -472,5 +334,5 @@ def lightbox_views(
         "href",
         F.col("ends_at").alias("closed_at"),
         (F.unix_micros(F.col("ends_at")) - _micros("ts")).alias("dwell_us"),
-        "page_id",
+        *keep,
     )
