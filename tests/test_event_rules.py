@@ -146,3 +146,58 @@ def test_lightbox_across_many_chunks(spark):
         r["us"] = int(r["ts"].timestamp() * 1_000_000)
     _, expected = seq.lightbox(sorted(rows, key=lambda r: (r["us"], r["event_id"])))
     assert got == expected
+
+
+def test_panel_by_site_settings(spark, folder):
+    root, rows = folder
+    pages = {r["page_id"]: r["site_id"] for r in pq.read_table(f"{root}/site_pages.parquet", columns=["page_id", "site_id"]).to_pylist()}
+    settings = {r["site_id"]: r for r in pq.read_table(f"{root}/panel_settings.parquet").to_pylist()}
+    swiped = {side: {s[2] for s in seq.swipes(rows, side)} for side in ("left", "right", "top", "bottom")}
+    names, expected = panels(root), set()
+    for view, events in seq.by_key(rows, lambda r: r["view_id"]).items():
+        opened = None
+        for r in events:
+            own = settings.get(pages.get(r["page_id"]), {})
+            self_link = r["event_type"] == "click" and r["href"] == "#" + (names.get(r["page_id"]) or "menu")
+            cause = None
+            if self_link:
+                cause = "self_link" if r["area"] == "panel" else "toggle"
+            elif r["event_type"] in ("click", "touchend") and r["area"] == "page":
+                cause = "page"
+            elif r["event_type"] == "click" and r["area"] == "panel" and r["href"] not in (None, "", "#") and own.get("hide_on_click"):
+                cause = "link"
+            elif r["event_type"] == "keydown" and r["key_code"] == 27 and own.get("hide_on_escape"):
+                cause = "escape"
+            elif own.get("hide_on_swipe") and r["event_id"] in swiped.get(own["side"], ()):
+                cause = "swipe"
+            if cause == "toggle" and opened is None:
+                opened = r["event_id"]
+            elif cause and opened is not None:
+                leaves = r["us"] + 1000 * ((own["delay_ms"] or 0) + 10) if cause == "link" else None
+                expected.add((view, opened, r["event_id"], cause, leaves))
+                opened = None
+        if opened is not None:
+            expected.add((view, opened, None, None, None))
+    got = E.panel_visibility_by_site_settings(spark, root).withColumn("leaves", F.unix_micros("leaves_at")).collect()
+    assert {(r.view_id, r.open_event_id, r.close_event_id, r.closed_by, r.leaves) for r in got} == expected and len(got) == len(expected)
+
+
+def test_form_submission_journeys(spark, folder):
+    root, rows = folder
+    times = {r["event_id"]: r for r in rows}
+    opens = [times[e[1]] for e in seq.panel_episodes(rows, panels(root))]
+    images = [times[v[0]] for v in seq.lightbox(rows)[0]]
+    by_session = [seq.by_key(part, lambda r: r["session_id"]) for part in (rows, opens, images)]
+    posts = {}
+    for r in pq.read_table(f"{root}/form_submissions.parquet").to_pylist():
+        key = (r["submission_id"], r["form_id"], r["session_id"])
+        posts[key] = min(posts.get(key, 1 << 62), seq.us(r["submitted_at"]))
+    expected = set()
+    for key, at in posts.items():
+        before, panel, image = ([r for r in part.get(key[2], ()) if r["us"] <= at] for part in by_session)
+        on_page = [r["page_id"] for r in before if r["page_id"] is not None]
+        start = at - before[0]["us"] if before else None
+        expected.add((*key, at, len({r["view_id"] for r in before}), len(panel), len(image), on_page[-1] if on_page else None, start))
+    got = E.form_submission_journeys(spark, root).withColumn("submitted_at", F.unix_micros("submitted_at")).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+    assert any(r.image_views and r.panel_opens for r in got)

@@ -47,8 +47,11 @@ def hold_micros(hold: int | dt.timedelta) -> int:
     return int(hold)
 
 
-def swipe_hit(side: str, dx: Column, dy: Column, boundary: float = 20, delta: float = 50) -> Column:
-    """Whether a move with offsets ``dx``, ``dy`` (left and up positive) completes a swipe to ``side``."""
+def swipe_hit(side: str | Column, dx: Column, dy: Column, boundary: float = 20, delta: float = 50) -> Column:
+    """Whether a move with offsets ``dx``, ``dy`` (left and up positive) completes a swipe to ``side``, which may be a column."""
+    if isinstance(side, Column):
+        hits = [(side == s) & swipe_hit(s, dx, dy, boundary, delta) for s in SIDES]
+        return F.coalesce(hits[0] | hits[1] | hits[2] | hits[3], F.lit(False))
     if side == "left":
         return (F.abs(dy) < boundary) & (dx > delta)
     if side == "right":
@@ -63,7 +66,7 @@ def swipe_hit(side: str, dx: Column, dy: Column, boundary: float = 20, delta: fl
 def detect_swipes(
     touches: DataFrame,
     key: str = "view_id",
-    side: str = "left",
+    side: str | Column = "left",
     boundary: float = 20,
     delta: float = 50,
     bucket_us: int = BUCKET_US,
@@ -72,11 +75,12 @@ def detect_swipes(
 
     ``touches`` has ``key, event_id, ts, event_type ('touchstart'/'touchmove'), touch struct<x, y>``.
     A start with a null struct or coordinate clears the start; a hit clears it too,
-    so each start gives at most one swipe.
+    so each start gives at most one swipe. ``side`` may be a column that is constant within each key.
     """
     swipe_hit(side, F.lit(0.0), F.lit(0.0))  # validates side
+    touches = touches.withColumn("side", side if isinstance(side, Column) else F.lit(side))
     rows = touches.where(F.col("ts").isNotNull() & F.col("event_type").isin("touchstart", "touchmove"))
-    rows = rows.select(key, "event_id", "ts", "event_type", "touch")
+    rows = rows.select(key, "event_id", "ts", "event_type", "touch", "side")
     start = F.when(
         F.col("event_type") == "touchstart",
         F.struct(F.col("event_id").alias("id"), F.col("touch.x").alias("x"), F.col("touch.y").alias("y")),
@@ -96,12 +100,12 @@ def detect_swipes(
         F.col("start.id").alias("start_event_id"),
         (F.col("start.x") - F.col("touch.x")).alias("dx"),
         (F.col("start.y") - F.col("touch.y")).alias("dy"),
+        "side",
     )
-    hits = moves.where(swipe_hit(side, F.col("dx"), F.col("dy"), boundary, delta))
-    first = hits.groupBy(key, "start_event_id").agg(F.min(F.struct("ts", "event_id", "dx", "dy")).alias("m"))
-    return first.select(
-        key, "start_event_id", "m.event_id", "m.ts", F.lit(side).alias("side"), "m.dx", "m.dy"
-    )
+    to = F.col("side") if isinstance(side, Column) else side
+    hits = moves.where(swipe_hit(to, F.col("dx"), F.col("dy"), boundary, delta))
+    first = hits.groupBy(key, "start_event_id").agg(F.min(F.struct("ts", "event_id", "side", "dx", "dy")).alias("m"))
+    return first.select(key, "start_event_id", "m.event_id", "m.ts", "m.side", "m.dx", "m.dy")
 
 
 CHUNK_US = 60_000_000  # bursts are worked out in one-minute chunks
@@ -218,36 +222,45 @@ def throttle_events(
     return steps.where(F.col("status") == "accepted").select("event_id", key, "ts", *keep)
 
 
-def panel_actions(panel_col: str = "panel_id", all_hides: bool = False) -> Column:
-    """What each event does to the slide-out panel: ``'toggle'``, ``'hide'`` or null.
+def panel_causes(panel_col: str = "panel_id", on_click: Column | bool = False, on_escape: Column | bool = False) -> Column:
+    """What each event means for the slide-out panel, or null.
 
-    A click on ``#<panel>`` toggles (hides when inside the panel); any other
-    click or a touchend on the page hides. With ``all_hides`` a panel link that
-    navigates, an Escape keydown and a left swipe (flag column ``left_swipe``)
-    also hide.
+    ``'toggle'``: a click on ``#<panel>``; ``'self_link'``: the same inside the panel, which hides it; ``'page'``: any
+    other click or a touchend on the page. ``'link'`` (a panel link that navigates) and ``'escape'`` (an
+    Escape keydown) count only where ``on_click`` and ``on_escape`` are true.
     """
+    on_click, on_escape = (c if isinstance(c, Column) else F.lit(c) for c in (on_click, on_escape))
     panel_href = F.concat(F.lit("#"), F.coalesce(F.col(panel_col), F.lit("menu")))
     click = F.col("event_type") == "click"
     self_link = click & F.coalesce(F.col("href") == panel_href, F.lit(False))
-    page = F.coalesce(F.col("area") == "page", F.lit(False))
-    in_panel = F.coalesce(F.col("area") == "panel", F.lit(False))
-    hide = (click | (F.col("event_type") == "touchend")) & page
-    if all_hides:
-        navigates = F.col("href").isNotNull() & ~F.col("href").isin("", "#") & ~self_link
-        hide = (
-            hide
-            | (click & in_panel & navigates)
-            | ((F.col("event_type") == "keydown") & F.coalesce(F.col("key_code") == ESCAPE, F.lit(False)))
-            | F.coalesce(F.col("left_swipe"), F.lit(False))
-        )
-    return F.when(self_link & in_panel, "hide").when(self_link, "toggle").when(hide, "hide")
+    in_panel = F.col("area") == "panel"
+    navigates = F.col("href").isNotNull() & ~F.col("href").isin("", "#")
+    return (
+        F.when(self_link & in_panel, "self_link")
+        .when(self_link, "toggle")
+        .when((click | (F.col("event_type") == "touchend")) & (F.col("area") == "page"), "page")
+        .when(on_click & click & in_panel & navigates, "link")
+        .when(on_escape & (F.col("event_type") == "keydown") & (F.col("key_code") == ESCAPE), "escape")
+    )
+
+
+def panel_action(cause: Column) -> Column:
+    """``'toggle'`` or ``'hide'`` for the causes of :func:`panel_causes` and for swipes."""
+    return F.when(cause == "toggle", "toggle").when(cause.isNotNull(), "hide")
 
 
 def visibility_episodes(
-    actions: DataFrame, key: str = "view_id", action: Column | None = None, bucket_us: int = BUCKET_US
+    actions: DataFrame,
+    key: str = "view_id",
+    action: Column | None = None,
+    bucket_us: int = BUCKET_US,
+    of_open: tuple[str, ...] = (),
+    of_close: tuple[str, ...] = (),
 ) -> DataFrame:
     """Open-to-close episodes: ``key, open_event_id, opened_at, close_event_id, closed_at, duration_us``.
 
+    The columns ``of_open`` of the opening event and ``of_close`` of the closing one come last.
+
     ``action`` (default: the ``action`` column) maps each event to ``'show'``,
     ``'hide'``, ``'toggle'`` or null; other values are ignored. Rows with null
     ``ts`` are dropped and a repeated ``event_id`` counts once. An episode
@@ -257,10 +270,10 @@ def visibility_episodes(
     if action is None:
         action = F.when(F.col("action").isin("show", "hide", "toggle"), F.col("action"))
     rows = events.where(F.col("ts").isNotNull()).withColumn("_action", action)
-    rows = rows.where(F.col("_action").isNotNull()).select(key, "event_id", "ts", "_action")
+    rows = rows.where(F.col("_action").isNotNull()).select(key, "event_id", "ts", "_action", *dict.fromkeys(of_open + of_close))
     rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us, dedupe="event_id")
     changes = rows.where(F.col("shown_before") != F.col("shown_after"))
-    close = F.when(~F.col("shown_after"), F.struct(F.col("event_id").alias("id"), F.col("ts").alias("ts")))
+    close = F.when(~F.col("shown_after"), F.struct(F.col("event_id").alias("id"), "ts", *of_close))
     changes = ordered_scan(changes, [key], "ts", "event_id", {"close": ("next", close)}, bucket_us)
     opens = changes.where("shown_after")
     return opens.select(
@@ -270,6 +283,8 @@ def visibility_episodes(
         F.col("close.id").alias("close_event_id"),
         F.col("close.ts").alias("closed_at"),
         (F.unix_micros(F.col("close.ts")) - _micros("ts")).alias("duration_us"),
+        *of_open,
+        *[f"close.{c}" for c in of_close],
     )
 
 

@@ -10,7 +10,7 @@ partially before the shuffle, so a url fetched very often is no hot spot.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,41 @@ def nav_menu_refresh(spark: SparkSession, root: str) -> DataFrame:
     return upsert_menu_table(spark, output_path(spark, "nav_menu_latest", root), _pages(spark, root))
 
 
+def nav_menu_batch_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the crawl's batches into the per-url menu table: what each one added, changed or brought too late.
+
+    What a batch finds in the table is the latest fetch among all batches before it. That
+    is a running maximum over each url's batches, so all merges are worked out in one pass.
+    The final table is stored beside the report.
+    """
+    listed = read_table(spark, root, "page_batches").distinct()
+    pages = _pages(spark, root)
+    menus = build_menus(usable_pages(pages), keep=("page_id", "url", "fetched_at"))
+    menus = write_table(menus, output_path(spark, "nav_menu_fetches", root))
+    final = menus.join(listed.select("page_id").distinct(), "page_id").groupBy("url")
+    final = final.agg(F.max(F.struct("fetched_at", "page_id", "n_links", "menu")).alias("b"))
+    write_table(final.select("url", "b.page_id", "b.fetched_at", "b.n_links", "b.menu"), output_path(spark, "nav_menu_replayed", root))
+
+    fetch = F.struct("fetched_at", "page_id", F.sha2("menu", 256).alias("digest"))
+    best = listed.join(menus, "page_id").groupBy("url", "batch_no").agg(F.max(fetch).alias("new"))
+    # A url has at most one row per batch here.
+    held = F.max("new").over(Window.partitionBy("url").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
+    same = F.col("new.digest") == F.col("held.digest")
+    outcome = (
+        F.when(F.col("held").isNull(), "inserted")
+        .when(F.struct("new.fetched_at", "new.page_id") <= F.struct("held.fetched_at", "held.page_id"), "stale")
+        .when(same, "menu_same")
+        .otherwise("menu_changed")
+    )
+    names = ["inserted", "menu_changed", "menu_same", "stale"]
+    outcomes = best.withColumn("held", held).groupBy("batch_no", outcome.alias("outcome")).count()
+    outcomes = outcomes.groupBy("batch_no").agg(*[F.sum(F.when(F.col("outcome") == n, F.col("count"))).alias(n) for n in names])
+    usable = is_usable(F.col("http_status"), F.col("html"), F.col("content_type"))
+    found = listed.join(pages.select("page_id", F.coalesce(usable, F.lit(False)).alias("usable")), "page_id", "left")
+    found = found.groupBy("batch_no").agg(F.count("usable").alias("pages"), F.count(F.when(~F.col("usable"), 1)).alias("unusable"))
+    return found.join(outcomes, "batch_no", "left").fillna(0, names).select("batch_no", "pages", "unusable", *names)
+
+
 def nav_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
     """Urls fetched at least twice, with how many distinct menus their fetches carried."""
     usable = usable_pages(_pages(spark, root))
@@ -153,6 +188,37 @@ def resolve_href(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series([None if h is None or b is None else resolve(b, h) for b, h in zip(base, href)], dtype=object)
 
 
+def broken_targets(checks: DataFrame) -> DataFrame:
+    """Addresses whose latest check failed: ``url``, its ``status``, and ``broken_since``, the first failure of the current streak.
+
+    A check fails without an answer or with a status of 400 or more. Streaks start where the check before did not
+    fail; the latest start is the current one. Repeated rows and their order change nothing.
+    """
+    failed = F.coalesce(F.col("status") >= 400, F.lit(True))
+    checks = checks.select("url", "checked_at", "status", failed.alias("failed"))
+    checks = checks.withColumn("_tie", F.lit(0))
+    checks = ordered_scan(checks, ["url"], "checked_at", "_tie", {"_before": ("last_before", F.col("failed"))}, MONTH_US)
+    starts = F.when(F.col("failed") & ~F.coalesce("_before", F.lit(False)), F.col("checked_at"))
+    latest = F.max(F.struct("checked_at", "failed", "status")).alias("latest")
+    per_url = checks.groupBy("url").agg(latest, F.max(starts).alias("broken_since"))
+    return per_url.where("latest.failed").select("url", "latest.status", "broken_since")
+
+
+def broken_link_report(spark: SparkSession, root: str) -> DataFrame:
+    """Links on each site's current pages whose target no longer answers, and since when."""
+    pages = _pages(spark, root)
+    current = latest_fetches(pages).select("page_id", "site_id", F.col("url").alias("base"))
+    facts = read_pages(usable_pages(pages).select("page_id", "html"))
+    hrefs = F.transform("links", lambda link: F.regexp_replace(link["href"], r"^\s+|\s+$", ""))
+    hrefs = F.filter(hrefs, lambda href: ~href.rlike(r"\s"))  # null hrefs go too
+    links = facts.select("page_id", F.explode(hrefs).alias("href")).groupBy("page_id", "href").count()
+    targets = links.join(current, "page_id").select("site_id", "page_id", "count", resolve_href("base", "href").alias("url"))
+    found = targets.where(F.col("url").rlike("^https?://")).join(broken_targets(read_table(spark, root, "link_checks")), "url")
+    per_page = found.groupBy("site_id", "url", "page_id", "status", "broken_since").agg(F.sum("count").alias("links"))
+    per_site = per_page.groupBy("site_id", "url", "status", "broken_since").agg(F.sum("links").alias("links"), F.count("*").alias("pages"))
+    return per_site.select("site_id", "url", "links", "pages", "status", "broken_since")
+
+
 def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
     """Corpus pages that no chain of same-site links from the site's entry page reaches."""
     shared_dir(spark)

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from webloom.operators.bands import SCRIPT_BANDS, first_band
 from webloom.operators.events import (
     HOLD_US,
+    SIDES,
     detect_swipes,
     lightbox_steps,
     lightbox_views,
-    panel_actions,
+    panel_action,
+    panel_causes,
     throttle_events,
     visibility_episodes,
 )
+from webloom.operators.ordered import ordered_scan
 from webloom.sources.storage import output_path, write_table
 from webloom.sources.tables import read_table
 
@@ -123,24 +126,51 @@ def panel_link_navigations(spark: SparkSession, root: str) -> DataFrame:
 # -- panel episodes --------------------------------------------------------------
 
 
-def _panel_rows(spark: SparkSession, root: str, all_hides: bool) -> DataFrame:
-    types = ["click", "touchend"] + (["keydown", "touchmove"] if all_hides else [])
-    rows = events(spark, root).where(F.col("event_type").isin(*types) & F.col("ts").isNotNull())
-    rows = rows.select("event_id", "view_id", "page_id", "event_type", "area", "href", "key_code", "ts")
-    if all_hides:
-        left = detect_swipes_left(spark, root).select("event_id", F.lit(True).alias("left_swipe"))
-        rows = rows.join(left.dropDuplicates(["event_id"]), "event_id", "left")
-    return _with_panel(spark, root, rows)
+def _panel_events(spark: SparkSession, root: str, *types: str) -> DataFrame:
+    rows = events(spark, root).where(F.col("event_type").isin("click", "touchend", *types) & F.col("ts").isNotNull())
+    return rows.select("event_id", "view_id", "session_id", "page_id", "event_type", "area", "href", "key_code", "ts")
+
+
+def panel_episodes(spark: SparkSession, root: str, of_open: tuple[str, ...] = ()) -> DataFrame:
+    """Panel episodes with the default options, and columns of the opening event."""
+    return visibility_episodes(_with_panel(spark, root, _panel_events(spark, root)), action=panel_action(panel_causes()), of_open=of_open)
 
 
 def panel_visibility_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Open-to-close episodes of the slide-out panel with the default options."""
-    return visibility_episodes(_panel_rows(spark, root, False), action=panel_actions(all_hides=False))
+    return panel_episodes(spark, root)
 
 
 def panel_visibility_all_hides(spark: SparkSession, root: str) -> DataFrame:
     """Panel episodes when link clicks, Escape and left swipes also close the panel."""
-    return visibility_episodes(_panel_rows(spark, root, True), action=panel_actions(all_hides=True))
+    rows = _with_panel(spark, root, _panel_events(spark, root, "keydown"))
+    rows = rows.select("view_id", "event_id", "ts", panel_action(panel_causes(on_click=True, on_escape=True)).alias("action"))
+    left = detect_swipes_left(spark, root).select("view_id", "event_id", "ts", F.lit("hide").alias("action"))
+    return visibility_episodes(rows.where(F.col("action").isNotNull()).unionByName(left))
+
+
+def panel_visibility_by_site_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Panel episodes under the hide options that each site has set, with what closed the panel.
+
+    A click on a panel link leaves the page once the panel's transition is over; ``leaves_at`` says when.
+    """
+    pages = page_sites(spark, root).select("page_id", "site_id", "panel_id")
+    settings = pages.join(read_table(spark, root, "panel_settings"), "site_id", "left")
+    rows = _panel_events(spark, root, "keydown").join(settings, "page_id", "left")
+    on = {c: F.coalesce(c, F.lit(False)) for c in ("hide_on_click", "hide_on_escape", "hide_on_swipe")}
+    cause = panel_causes(on_click=on["hide_on_click"], on_escape=on["hide_on_escape"])
+    rows = rows.select("view_id", "event_id", "ts", cause.alias("closed_by"), "delay_ms")
+
+    touches = events(spark, root).where(F.col("event_type").isin(*TOUCH_TYPES) & (F.col("area") == "panel"))
+    sides = settings.where(on["hide_on_swipe"] & F.col("side").isin(*SIDES)).select("page_id", F.col("side").alias("to"))
+    swiped = detect_swipes(touches.join(sides, "page_id", "left"), "view_id", F.col("to"))
+    swiped = swiped.select("view_id", "event_id", "ts", F.lit("swipe").alias("closed_by"), F.lit(None).cast("int").alias("delay_ms"))
+
+    causes = rows.where(F.col("closed_by").isNotNull()).unionByName(swiped)
+    episodes = visibility_episodes(causes, action=panel_action(F.col("closed_by")), of_close=("closed_by", "delay_ms"))
+    wait_us = (F.coalesce("delay_ms", F.lit(0)).cast("long") + 10) * 1000
+    leaves = F.when(F.col("closed_by") == "link", F.timestamp_micros(F.unix_micros("closed_at") + wait_us))
+    return episodes.withColumn("leaves_at", leaves).drop("delay_ms")
 
 
 def episode_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -300,6 +330,41 @@ def site_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def form_submission_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """What the visitor of every form post did earlier in the session: pages, menu panel, lightbox, and the time it took.
+
+    Everything a session did becomes one timeline. Pages count at their first event, so distinct pages up to
+    any moment are a running sum, as are panel and image opens. A post reads the sums at its own
+    time, however many events and posts its session has.
+    """
+    posts = read_table(spark, root, "form_submissions").groupBy("submission_id", "form_id", "session_id")
+    posts = posts.agg(F.min("submitted_at").alias("ts")).withColumn("post", F.struct("submission_id", "form_id"))
+    ev = events(spark, root).where(F.col("ts").isNotNull()).select("session_id", "view_id", "event_id", "ts", "page_id")
+    opened = panel_episodes(spark, root, ("session_id",)).select("session_id", F.col("opened_at").alias("ts"), F.lit(1).alias("panels"))
+    images = lightbox_views(events(spark, root), keep=("session_id",)).select("session_id", F.col("opened_at").alias("ts"), F.lit(1).alias("images"))
+    marks = [
+        ev.where(F.col("page_id").isNotNull()).select("session_id", "ts", F.col("event_id").alias("tie"), "page_id"),
+        ev.groupBy("session_id", "view_id").agg(F.min("ts").alias("ts")).select("session_id", "ts", F.lit(1).alias("pages")),
+        ev.groupBy("session_id").agg(F.min("ts").alias("ts")).withColumn("start", F.col("ts")),
+        opened,
+        images,
+        posts.select("session_id", "ts", "post"),
+    ]
+    timeline = marks[0]
+    for mark in marks[1:]:
+        timeline = timeline.unionByName(mark, allowMissingColumns=True)
+    # A post comes after everything else at its time; among events of one time the larger id is the later.
+    tie = F.when(F.col("post").isNotNull(), 2**63 - 1).otherwise(F.coalesce("tie", F.lit(-(2**63))))
+    sums = {f"{c}_before": ("sum", F.coalesce(c, F.lit(0))) for c in ("pages", "panels", "images")}
+    carried = {"last_page_id": ("last", F.col("page_id")), "started": ("last", F.col("start"))}
+    read = ordered_scan(timeline.withColumn("tie", tie), ["session_id"], "ts", "tie", {**sums, **carried}, HOUR_US)
+    return read.where(F.col("post").isNotNull()).select(
+        "post.submission_id", "post.form_id", "session_id", F.col("ts").alias("submitted_at"),
+        F.col("pages_before").alias("page_views"), F.col("panels_before").alias("panel_opens"), F.col("images_before").alias("image_views"),
+        "last_page_id", (F.unix_micros("ts") - F.unix_micros("started")).alias("since_start_us"),
+    )
+
+
 def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival day: rows, repeated rows, rows without event time, late events and the worst lateness."""
     ev = events(spark, root).select("event_id", "ts", "received_at")
