@@ -39,6 +39,16 @@ def values(column: pa.Array, step: int = 256) -> Iterator:
     """The values of an Arrow column, turned into Python objects a few hundred at a time."""
     for at in range(0, len(column), step):
         yield from column.slice(at, step).to_pylist()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the machine.
+
+    Python workers live on between tasks, and would otherwise each keep as much as their largest batch needed.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def struct_of(rows: list[tuple], schema: pa.Schema) -> pa.StructArray:

@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return x
 
 
-def plan(counts: np.ndarray) -> tuple[pd.DataFrame, int]:
+def plan(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """Which remainders share a sequence, from their number in each length class (index 0 is unused).
 
     Returns rows ``class, first, last, sequence, slot``: the remainders of that class
@@ -88,7 +87,7 @@ def plan(counts: np.ndarray) -> tuple[pd.DataFrame, int]:
             rows.append((int(part), first, first + times, sequence, slot))
             left[part] -= times
         sequence += times
-    return pd.DataFrame(rows, columns=["class", "first", "last", "sequence", "slot"], dtype="int64"), sequence
+    return np.array(rows, [(c, np.int64) for c in ("class", "first", "last", "sequence", "slot")]), sequence
 
 
 def _windows(tokenizer: str, end_id: int, window: int):
@@ -157,7 +156,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     full_count = lengths.where(full).count()
     rows, shared = plan(counts)
     table = spark.createDataFrame(
-        [tuple(map(int, r)) for r in rows.itertuples(index=False)], "`class` long, first long, last long, sequence long, slot long"
+        rows.tolist(), "`class` long, first long, last long, sequence long, slot long"
     )
 
     whole = ranked.where(full).select("piece", "length", F.col("rank").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,12 +133,12 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, erro
     )
     strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
 
-    def choose(table: pd.DataFrame) -> pd.DataFrame:
+    def choose(table: pa.Table) -> pa.Table:
         good, bad = (np.bincount(table["level"], table[c], LEVELS + 1).astype(int) for c in ("good", "bad"))
-        level = certified_cutoff(good, bad, risk, error / int(table["strata"].iloc[0]))
-        return pd.DataFrame({"stratum": table["stratum"].iloc[:1], "cutoff": pd.array([level], "Int32")})
+        level = certified_cutoff(good, bad, risk, error / table["strata"][0].as_py())
+        return pa.table({"stratum": table["stratum"].slice(0, 1), "cutoff": pa.array([level], pa.int32())})
 
-    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int"), limits
+    return counts.join(F.broadcast(strata)).groupBy("stratum").applyInArrow(choose, "stratum string, cutoff int"), limits
 
 
 def _verdict(measured: DataFrame, cutoffs: DataFrame, limits: dict[str, float]) -> DataFrame:

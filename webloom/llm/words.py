@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Most distinct words whose codes are kept; beyond it the memory starts anew.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 _ODD = np.random.default_rng(7).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
