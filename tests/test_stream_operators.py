@@ -56,6 +56,10 @@ def test_stream_operators_equal_batch(spark):
     expected = throttle_events(batch, key="widget", hold=dt.timedelta(milliseconds=600))
     assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in expected.collect())
 
+    # Keys without a recent event leave no state behind; the end marker's own key is still open.
+    state = spark.read.format("statestore").load(os.path.join(folder, "throttle_ck"))
+    assert {r.key.widget for r in state.select("key").collect()} <= {0}
+
     got = run(lambda s: stream_visibility_episodes(s, key="widget"), "episodes")
     expected = visibility_episodes(batch, key="widget").where(F.col("close_event_id").isNotNull())
     cols = ["widget", "open_event_id", "close_event_id", "duration_us"]

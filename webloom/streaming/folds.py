@@ -15,7 +15,7 @@ event and the rows it emits. :func:`apply_fold` runs it with
   final, so rows are folded even if the key gets no new data.
 
 Only the state of a key's last hour or so is kept: the buffer, plus the fold's
-own carried value.
+own carried value. Once neither matters to later rows, the key's state is removed.
 """
 
 from __future__ import annotations
@@ -48,6 +48,10 @@ class Fold:
     def step(self, key: tuple, carry, row: dict) -> tuple[object, list[tuple]]:
         raise NotImplementedError
 
+    def needed_until(self, carry) -> int | None:
+        """Time in microseconds from which rows no longer depend on ``carry``; None if they always may."""
+        return 0 if carry == self.start() else None
+
 
 def _make_func(fold: Fold) -> Callable:
     cols = fold.columns
@@ -78,10 +82,15 @@ def _make_func(fold: Fold) -> Callable:
         for row in ready:
             carry, emitted = fold.step(key, carry, row)
             out.extend(emitted)
-        state.update((json.dumps(rest), json.dumps(carry)))
-        if rest:
-            oldest_ms = min(r["ts_us"] for r in rest) // 1000
-            state.setTimeoutTimestamp(max(oldest_ms + LATE_US // 1000 + 1, wm_us // 1000 + 1))
+        needed = fold.needed_until(carry)
+        if not rest and needed is not None and needed <= cutoff:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((json.dumps(rest), json.dumps(carry)))
+            wake = [r["ts_us"] for r in rest] or ([needed] if needed is not None else [])
+            if wake:
+                state.setTimeoutTimestamp(max((min(wake) + LATE_US) // 1000 + 1, wm_us // 1000 + 1))
         yield pd.DataFrame(out, columns=names)
 
     return func
@@ -187,6 +196,9 @@ class ThrottleFold(Fold):
             return row["ts_us"], [(row["event_id"], key[0], row["ts_us"])]
         return carry, []
 
+    def needed_until(self, carry):
+        return 0 if carry is None else carry + self.hold_us
+
 
 class EpisodeFold(Fold):
     """Open-to-close episodes from ``act`` (``show``, ``hide`` or ``toggle``); emitted when they close."""
