@@ -31,7 +31,7 @@ ORDERS, BITS = (1, 2, 3, 4, 6), 18
 #: Longest beginning of a word that is counted as a whole, in bytes.
 LONGEST = 64
 #: Bytes of text whose words are looked up together, and of vocabulary handled at once.
-TEXT_BYTES, BLOCK_BYTES = 24 << 20, 1 << 20
+TEXT_BYTES, BLOCK_BYTES = 32 << 20, 1 << 20
 #: Shares that a text's own words may have in predicting it.
 SHARES = (0.0, 0.05, 0.2, 0.5)
 #: Kinds of text, and what a kind's words, the text's own and the model count together.
@@ -164,13 +164,14 @@ class Mixer:
                 p = _probability(inputs, gate, self.weights)
                 slope = times[part] * (bit - p)
                 bend = times[part] * np.maximum(p * (1 - p), 1e-4)
-                push = np.stack([np.bincount(gate, slope * x, _GATES) for x in inputs], 1)
-                for i in range(_INPUTS):
-                    for j in range(i + 1):
-                        more = np.bincount(gate, bend * inputs[i] * inputs[j], _GATES)
-                        self.curvature[:, i, j] += more
-                        if i != j:
-                            self.curvature[:, j, i] += more
+                push = np.zeros((_GATES, _INPUTS))
+                order = np.argsort(gate, kind="stable")
+                inputs, slope, bend = inputs[:, order].astype(float), slope[order], bend[order]
+                ends = np.cumsum(np.bincount(gate, minlength=_GATES))
+                for g in np.unique(gate):
+                    own = slice(ends[g - 1] if g else 0, ends[g])
+                    push[g] = inputs[:, own] @ slope[own]
+                    self.curvature[g] += (inputs[:, own] * bend[own]) @ inputs[:, own].T
                 self.weights += np.clip(np.linalg.solve(self.curvature, push[:, :, None])[:, :, 0], -0.2, 0.2)
 
 
@@ -334,11 +335,15 @@ def text_score(ids: np.ndarray, scores: np.ndarray, kinds: np.ndarray) -> float:
     earlier[order] = place - first
     model = scores[ids]
     # Relative to the model's own probability, so that even very improbable words can be told apart.
-    own = np.exp(np.minimum(np.log(np.maximum(earlier, 1e-300)) - np.log(np.maximum(place, 1)) - model, 600))
+    again = np.flatnonzero(earlier)
+    own = np.zeros(len(ids), np.float32)
+    own[again] = np.exp(np.minimum(np.log(earlier[again] / again) - model[again], 80))
     own[0] = 1.0
     of_kind, of_text, of_model = MIX
-    mixtures = [1 - share + share * own for share in SHARES] + [of_kind * _TIMES[kind[ids]] + of_text * own + of_model for kind in kinds]
-    tried = np.array([np.log(m).sum() for m in mixtures])
+    rest = np.float32(of_text) * own + np.float32(of_model)
+    mixtures = [np.float32(1 - share) + np.float32(share) * own for share in SHARES]
+    mixtures += [(np.float32(of_kind) * _TIMES)[kind[ids]] + rest for kind in kinds]
+    tried = np.array([np.log(m).sum(dtype=float) for m in mixtures])
     return float(model.sum() + tried.max() + np.log(np.exp(tried - tried.max()).mean()))
 
 
