@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
@@ -43,6 +44,43 @@ def test_assign_hand_cases(widths):
     assert len(style) == len(WIDTHS) + 1
 
 
+def test_assign_from_a_small_table(spark, widths):
+    table = spark.createDataFrame([*STYLE_BANDS, ("all", None, None), ("none", 9, 3)], "band string, lo long, hi long")
+    got = sorted(assign_bands(widths, "w", table).collect(), key=str)
+    expected = [
+        (i, w, name) for i, w in enumerate(WIDTHS) for name, lo, hi in [*STYLE_BANDS, ("all", None, None)] if _holds(w, lo, hi)
+    ]
+    expected.append((3, None, None))
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    empty = assign_bands(widths, "w", table.limit(0)).collect()
+    assert len(empty) == len(WIDTHS) and all(r.band is None for r in empty)
+
+
+def test_assign_from_a_large_table_compares_only_bands_nearby(spark):
+    bands = spark.range(20_000).select(
+        F.concat(F.lit("b"), "id").alias("band"),
+        F.when(F.col("id") % 5000 != 0, F.col("id") * 7 % 90_001).alias("lo"),
+        F.when(F.col("id") % 5000 != 1, F.col("id") * 7 % 90_001 + F.col("id") % 40).alias("hi"),
+    )
+    # A third of all rows has one width.
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 1920.0).otherwise(F.col("id") * 31 % 95_000 + F.col("id") % 2 / 2).alias("w"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        labelled = assign_bands(rows, "w", bands)
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.id, r.band) for r in labelled.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    ranges = [(b.band, b.lo, b.hi) for b in bands.collect()]
+    lo = np.array([-np.inf if b[1] is None else b[1] for b in ranges])
+    hi = np.array([np.inf if b[2] is None else b[2] for b in ranges])
+    expected = [(r.id, ranges[i][0]) for r in rows.collect() for i in np.flatnonzero((lo <= r.w) & (r.w <= hi))]
+    assert got == sorted(expected)
+
+
 @pytest.mark.parametrize("op", ["eq", "gte", "lte", "gt", "lt", "not"])
 @pytest.mark.parametrize("band", ["xxsmall", "medium", "default"])
 def test_filter_all_ops(widths, op, band):

@@ -7,8 +7,9 @@ row.
 
 Fixed band sets are literal arrays, so labelling them is a projection
 (``filter`` + ``explode_outer``) with no join at all; filtering by one band
-turns into literal comparisons that Parquet scans push down. Per-theme band
-tables are joined on the theme; Spark broadcasts them where they are small.
+turns into literal comparisons that Parquet scans push down. Band tables of any
+size are joined by equality: on the theme, or on the range of values that a
+width lies in, cut so that each range touches a similar share of the bands.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ STYLE_BANDS: list[Band] = [
 
 OPS = ("eq", "gte", "lte", "gt", "lt", "not")
 
+RANGES = 128  # ranges that the bounds of a band table are cut into
+
 
 def holds(w: Column, lo: Column, hi: Column) -> Column:
     """``lo <= w <= hi`` with null bounds open; null when ``w`` is null."""
@@ -68,16 +71,35 @@ def first_band(w: Column, bands: list[Band]) -> Column:
     return F.get(band_names(w, bands), 0)
 
 
+def _range_of(value: Column, cuts: list[float], first: int = 0) -> Column:
+    """How many of the sorted ``cuts`` are at or below ``value``: a binary search written as nested conditions."""
+    if not cuts:
+        return F.lit(first)
+    mid = len(cuts) // 2
+    below, above = _range_of(value, cuts[:mid], first), _range_of(value, cuts[mid + 1 :], first + mid + 1)
+    return F.when(value < F.lit(cuts[mid]), below).otherwise(above)
+
+
 def assign_bands(df: DataFrame, col: str, bands: list[Band] | DataFrame) -> DataFrame:
     """Add ``band``: one row per band holding ``col``; a row in no band (or null) keeps one row with null.
 
     ``bands`` is a list of ``(band, lo, hi)``, which becomes a literal array and
-    needs no join, or a DataFrame with those columns, which is joined on its
-    ranges and may have any number of rows that fits an executor.
+    needs no join, or a DataFrame with those columns and any number of rows. The
+    table's bounds are cut into ranges at their quantiles; a band stands once in each range it touches
+    and a value lies in one, so they meet by equality and only bands nearby are compared.
     """
     if isinstance(bands, DataFrame):
-        b = bands.select(F.col("band"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-        return df.join(b, holds(df[col], b["_lo"], b["_hi"]) & df[col].isNotNull(), "left").drop("_lo", "_hi")
+        bounds = bands.select(F.explode(F.array(F.col("lo").cast("double"), F.col("hi").cast("double"))).alias("bound"))
+        found = bounds.dropna().approxQuantile("bound", [i / RANGES for i in range(1, RANGES)], 0.1 / RANGES)
+        cuts = sorted(set(found))
+        first = F.when(F.col("lo").isNull(), 0).otherwise(_range_of(F.col("lo").cast("double"), cuts))
+        last = F.when(F.col("hi").isNull(), len(cuts)).otherwise(_range_of(F.col("hi").cast("double"), cuts))
+        b = bands.where(F.coalesce(F.col("lo") <= F.col("hi"), F.lit(True))).select(
+            F.col("band"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.explode(F.sequence(first, last)).alias("_in")
+        )
+        rows = df.withColumn("_range", F.when(F.col(col).isNotNull(), _range_of(F.col(col).cast("double"), cuts)))
+        met = (F.col("_range") == F.col("_in")) & holds(F.col(col), F.col("_lo"), F.col("_hi"))
+        return rows.join(b, met, "left").drop("_range", "_in", "_lo", "_hi")
     return df.withColumn("band", F.explode_outer(band_names(F.col(col), bands)))
 
 
