@@ -10,8 +10,8 @@ All rules are sequential per key (a page view or a gallery), ordered by
   accepted, so events split into independent bursts, which are worked out a
   minute at a time (:mod:`webloom.operators.holds`).
 - panel episodes: the state after each event is the last hide flipped once per
-  toggle since (:func:`webloom.operators.ordered.toggle_state`); each open is
-  paired with the next close.
+  toggle since (:func:`webloom.operators.ordered.toggle_state`); each open ends
+  with the next hide or toggle.
 - lightbox: attempts split into bursts the same way; the entering state of each
   burst is a two-state switch over bursts, because a burst either sets what is
   shown, keeps it or flips it.
@@ -203,6 +203,23 @@ def _held(
     return joined.select("_of.*", later, F.inline(steps)).withColumn("end_us", F.coalesce("end_us", "_later")).drop("_later")
 
 
+def throttle_steps(
+    events: DataFrame,
+    key: str = "view_id",
+    hold: int | dt.timedelta = HOLD_US,
+    keep: tuple[str, ...] = (),
+    bucket_us: int = BUCKET_US,
+    chunk_us: int = CHUNK_US,
+) -> DataFrame:
+    """Every event once, with ``accepted``: ``event_id, key, ts``, the ``keep`` columns and whether the hold let it pass.
+
+    The rule is that of :func:`throttle_events`, which keeps the accepted ones.
+    """
+    rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
+    steps = _held(rows, [key], None, keep, hold_micros(hold), bucket_us, chunk_us)
+    return steps.select("event_id", key, "ts", *keep, (F.col("status") == "accepted").alias("accepted"))
+
+
 def throttle_events(
     events: DataFrame,
     key: str = "view_id",
@@ -217,9 +234,7 @@ def throttle_events(
     hold runs from the last accepted event; a dropped event does not extend
     it, and an event exactly ``hold`` later is accepted.
     """
-    rows = events.where(F.col("ts").isNotNull()).select("event_id", key, "ts", *keep)
-    steps = _held(rows, [key], None, keep, hold_micros(hold), bucket_us, chunk_us)
-    return steps.where(F.col("status") == "accepted").select("event_id", key, "ts", *keep)
+    return throttle_steps(events, key, hold, keep, bucket_us, chunk_us).where("accepted").drop("accepted")
 
 
 def panel_causes(panel_col: str = "panel_id", on_click: Column | bool = False, on_escape: Column | bool = False) -> Column:
@@ -271,11 +286,10 @@ def visibility_episodes(
         action = F.when(F.col("action").isin("show", "hide", "toggle"), F.col("action"))
     rows = events.where(F.col("ts").isNotNull()).withColumn("_action", action)
     rows = rows.where(F.col("_action").isNotNull()).select(key, "event_id", "ts", "_action", *dict.fromkeys(of_open + of_close))
-    rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us, dedupe="event_id")
-    changes = rows.where(F.col("shown_before") != F.col("shown_after"))
-    close = F.when(~F.col("shown_after"), F.struct(F.col("event_id").alias("id"), "ts", *of_close))
-    changes = ordered_scan(changes, [key], "ts", "event_id", {"close": ("next", close)}, bucket_us)
-    opens = changes.where("shown_after")
+    # While it is shown, the next hide or toggle closes it, whatever came before.
+    close = F.when(F.col("_action") != "show", F.struct(F.col("event_id").alias("id"), "ts", *of_close))
+    rows = toggle_state(rows, [key], "ts", "event_id", F.col("_action"), bucket_us, "event_id", {"close": ("next", close)})
+    opens = rows.where(~F.col("shown_before") & F.col("shown_after"))
     return opens.select(
         key,
         F.col("event_id").alias("open_event_id"),

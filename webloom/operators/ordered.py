@@ -34,7 +34,9 @@ KEY = "_key"
 #   last         last non-null value at or before the row
 #   last_before  last non-null value strictly before the row
 #   next         first non-null value strictly after the row
-KINDS = ("sum", "sum_before", "last", "last_before", "next")
+#   switch       whether a switch that starts off is on before the row; the expression says what each row
+#                does to it: 'show', 'hide', 'toggle', or null for nothing
+KINDS = ("sum", "sum_before", "last", "last_before", "next", "switch")
 
 
 def with_bucket(df: DataFrame, ts: str, bucket_us: int = BUCKET_US) -> DataFrame:
@@ -94,7 +96,15 @@ def ordered_scan(
 
     values = {f"_v_{name}": expr for name, (_, expr) in specs.items()}
     df = df.withColumns(values)
-    in_bucket, summary, carried, final = {}, [], {}, {}
+    # A switch is on after an odd number of turns since it was off. Setting it notes its state less the turns so
+    # far, so that adding the turns at any later row gives the state there; all of it counts modulo two.
+    turns = {
+        f"_n_{name}": F.coalesce(F.sum((F.col(f"_v_{name}") == "toggle").cast("long")).over(frames["sum"]), F.lit(0))
+        for name, (kind, _) in specs.items()
+        if kind == "switch"
+    }
+    df = df.withColumns(turns)
+    in_bucket, summary, carried, carried_sets, final = {}, [], {}, {}, {}
     for name, (kind, _) in specs.items():
         if kind not in KINDS:
             raise ValueError(f"unknown scan kind {kind!r}")
@@ -111,6 +121,16 @@ def ordered_scan(
             summary.append(F.max(stamped)["v"].alias(s))
             carried[c] = F.last(s, ignorenulls=True).over(earlier)
             final[name] = F.coalesce(F.col(w), F.col(c))
+        elif kind == "switch":
+            n, past = F.col(f"_n_{name}"), f"_p_{name}"
+            is_set = F.when(v.isin("show", "hide"), (v == "show").cast("long") - n)
+            in_bucket[w] = F.last(is_set, ignorenulls=True).over(frames["last_before"])
+            stamped = F.when(is_set.isNotNull(), F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"), is_set.alias("v")))
+            summary += [F.max(stamped)["v"].alias(s), F.max(n).alias(f"_t_{name}")]
+            carried[past] = F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0))
+            carried_sets[c] = F.coalesce(F.last(F.col(s) - F.col(past), ignorenulls=True).over(earlier), F.lit(0)) + F.col(past)
+            before = n - F.coalesce((v == "toggle").cast("long"), F.lit(0))
+            final[name] = (F.coalesce(F.col(w), F.col(c)) + before) % 2 != 0
         else:
             in_bucket[w] = F.last(v, ignorenulls=True).over(frames[kind])
             summary.append(F.min(stamped)["v"].alias(s))
@@ -118,8 +138,9 @@ def ordered_scan(
             final[name] = F.coalesce(F.col(w), F.col(c))
 
     scanned = df.withColumns(in_bucket)
-    sums = df.groupBy(*part).agg(*summary).withColumns(carried).select(*part, *carried)
-    return scanned.join(sums, part).withColumns(final).drop(*values, *in_bucket, *carried, KEY)
+    carry = [*carried, *carried_sets]
+    sums = df.groupBy(*part).agg(*summary).withColumns(carried).withColumns(carried_sets).select(*part, *carry)
+    return scanned.join(sums, part).withColumns(final).drop(*values, *turns, *in_bucket, *carry, KEY)
 
 
 def toggle_state(
@@ -135,23 +156,15 @@ def toggle_state(
     """Add ``shown_before`` and ``shown_after`` for a two-state switch driven by ``action``.
 
     ``action`` is ``'show'``, ``'hide'``, ``'toggle'`` or null (no effect); a key
-    starts hidden. In closed form: the state is the last show or hide (hidden
-    if none) flipped once per toggle since. ``extra`` specs of
-    :func:`ordered_scan` ride along in the same scan.
+    starts hidden. ``extra`` specs of :func:`ordered_scan` ride along in the same scan.
     """
     df = df.withColumn("_act", action)
-    toggle = (F.col("_act") == "toggle").cast("long")
-    df = ordered_scan(df, key, ts, tie, {"_toggles": ("sum", F.coalesce(toggle, F.lit(0)))}, bucket_us, dedupe)
-    is_set = F.col("_act").isin("show", "hide")
-    set_mark = F.when(is_set, F.struct((F.col("_act") == "show").alias("shown"), F.col("_toggles").alias("at")))
-    df = ordered_scan(df, key, ts, tie, {"_set_before": ("last_before", set_mark), **(extra or {})}, bucket_us)
-    base = F.coalesce(F.col("_set_before.shown"), F.lit(False))
-    flips_before = F.col("_toggles") - F.coalesce(toggle, F.lit(0)) - F.coalesce(F.col("_set_before.at"), F.lit(0))
-    before = base != ((flips_before % 2) == 1)
+    specs = {"shown_before": ("switch", F.col("_act")), **(extra or {})}
+    df = ordered_scan(df, key, ts, tie, specs, bucket_us, dedupe)
     after = (
         F.when(F.col("_act") == "show", True)
         .when(F.col("_act") == "hide", False)
-        .when(F.col("_act") == "toggle", ~before)
-        .otherwise(before)
+        .when(F.col("_act") == "toggle", ~F.col("shown_before"))
+        .otherwise(F.col("shown_before"))
     )
-    return df.withColumn("shown_before", before).withColumn("shown_after", after).drop("_act", "_toggles", "_set_before")
+    return df.withColumn("shown_after", after).drop("_act")

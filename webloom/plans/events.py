@@ -21,6 +21,7 @@ from webloom.operators.events import (
     panel_action,
     panel_causes,
     throttle_events,
+    throttle_steps,
     visibility_episodes,
 )
 from webloom.operators.ordered import ordered_scan
@@ -95,15 +96,10 @@ def throttle_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 def click_throttle_drop_share(spark: SparkSession, root: str) -> DataFrame:
     """Per site: clicks, clicks the 600 ms hold accepts, and the share it swallows."""
-    rows = clicks(spark, root).select("event_id", "view_id", "ts", "page_id")
-    all_clicks = rows.dropDuplicates(["event_id"]).groupBy("page_id").agg(F.count(F.lit(1)).alias("clicks"))
-    accepted = throttle_events(rows, "view_id", HOLD_US, keep=("page_id",))
-    accepted = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("accepted"))
-    per_page = all_clicks.join(accepted, "page_id", "left").where(F.col("page_id").isNotNull())
+    steps = throttle_steps(clicks(spark, root), "view_id", HOLD_US, keep=("page_id",)).where(F.col("page_id").isNotNull())
+    per_page = steps.groupBy("page_id").agg(F.count(F.lit(1)).alias("clicks"), F.count_if("accepted").alias("accepted"))
     per_page = per_page.join(page_sites(spark, root).select("page_id", "site_id"), "page_id")
-    per_site = per_page.groupBy("site_id").agg(
-        F.sum("clicks").alias("clicks"), F.coalesce(F.sum("accepted"), F.lit(0)).cast("long").alias("accepted")
-    )
+    per_site = per_page.groupBy("site_id").agg(F.sum("clicks").alias("clicks"), F.sum("accepted").alias("accepted"))
     return per_site.withColumn("dropped_share", (F.col("clicks") - F.col("accepted")) / F.col("clicks"))
 
 
@@ -311,14 +307,11 @@ def site_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
     views = view_page.join(page_sites(spark, root).select("page_id", "site_id"), "page_id")
     views = views.select("view_id", "site_id", utc_date(F.col("first_ts")).alias("day"))
-    all_clicks = clicks(spark, root).select("event_id", "view_id").dropDuplicates(["event_id"])
-    dropped = _per_view_count(all_clicks, "c").join(_per_view_count(throttle_clicks(spark, root), "a"), "view_id", "left")
-    dropped = dropped.select("view_id", (F.col("c") - F.coalesce(F.col("a"), F.lit(0))).alias("dropped_clicks"))
     parts = [
         _per_view_count(panel_visibility_episodes(spark, root), "panel_opens"),
         _per_view_count(lightbox_views(ev), "image_views"),
         _per_view_count(detect_swipes_left(spark, root), "swipes"),
-        dropped,
+        _per_view_count(throttle_steps(clicks(spark, root)).where("not accepted"), "dropped_clicks"),
     ]
     out = views
     for part in parts:
