@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,20 +178,25 @@ class Mixer:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join sorted words to blocks: ``words`` (each with a space) and ``counts`` by kind of text."""
-    words, counts, size = [], [], 0
+    kept, size = [], 0
 
     def block() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"words": [b" ".join(words) + b" "], "counts": [np.array(counts, np.int64).tobytes()]})
+        rows = pa.Table.from_batches(kept).combine_chunks()
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["word"].chunk(0)), b" ")[0].as_py() + b" "
+        counts = np.stack([rows[c].to_numpy() for c in _USES], axis=1).astype(np.int64)
+        return pa.RecordBatch.from_pydict({"words": [words], "counts": [counts.tobytes()]})
 
     for batch in batches:
-        for word, n in zip(values(batch["word"]), zip(*(values(batch[c]) for c in _USES)), strict=True):
-            words.append(word)
-            counts.append(n)
-            size += len(word) + 1
+        while len(batch):
+            sizes = size + np.cumsum(pc.binary_length(batch["word"]).to_numpy().astype(np.int64) + 1)
+            last = int(np.searchsorted(sizes, BLOCK_BYTES)) + 1
+            kept.append(batch.slice(0, last))
+            size = int(sizes[min(last, len(batch)) - 1])
+            batch = batch.slice(last)
             if size >= BLOCK_BYTES:
                 yield block()
-                words, counts, size = [], [], 0
-    if words:
+                kept, size = [], 0
+    if kept:
         yield block()
 
 
@@ -323,7 +329,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_score(ids: np.ndarray, scores: np.ndarray, kinds: np.ndarray) -> float:
-    """The logarithm of a text's probability, given that of each of its words in the model and in each kind of text.
+    """The logarithm of a text's probability, given that of each word in the model and, as codes of a byte each, in every kind of text.
 
     The text's words so far and the words of a kind predict the next one too. How much they count is learned as the text
     goes on: every mixture is tried from the start, and has the weight that it has earned by its predictions.
@@ -341,9 +347,10 @@ def text_score(ids: np.ndarray, scores: np.ndarray, kinds: np.ndarray) -> float:
     own[0] = 1.0
     of_kind, of_text, of_model = MIX
     rest = np.float32(of_text) * own + np.float32(of_model)
-    mixtures = [np.float32(1 - share) + np.float32(share) * own for share in SHARES]
-    mixtures += [(np.float32(of_kind) * _TIMES)[kind[ids]] + rest for kind in kinds]
-    tried = np.array([np.log(m).sum(dtype=float) for m in mixtures])
+    tried = [np.log(np.float32(1 - share) + np.float32(share) * own).sum(dtype=float) for share in SHARES]
+    in_kinds = (np.float32(of_kind) * _TIMES)[kinds[ids].view(np.uint8).reshape(-1, KINDS)]
+    in_kinds += rest[:, None]
+    tried = np.concatenate([tried, np.log(in_kinds, out=in_kinds).sum(0, dtype=float)])
     return float(model.sum() + tried.max() + np.log(np.exp(tried - tried.max()).mean()))
 
 
@@ -372,8 +379,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(words: pa.Table, texts: pa.Table) -> pa.Table:
         order = np.argsort(words["id"].to_numpy())
-        n, scores, codes = (words[c].to_numpy()[order] for c in ("n", "score", "kinds"))
-        kinds = codes.view(np.uint8).reshape(-1, KINDS).T.copy()
+        n, scores, kinds = (words[c].to_numpy()[order] for c in ("n", "score", "kinds"))
         base, out = (np.log(n + 1) - least) / np.log(10), []
         for row, held, data, n_bytes in zip(*(values(texts[c].combine_chunks()) for c in ("row", "held_out", "ids", "n_bytes")), strict=True):
             ids = np.frombuffer(data, np.int32)
