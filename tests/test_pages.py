@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from webloom.functions.html5 import read_page
+from webloom.operators import pages as reading
 from webloom.operators.links import classify_links
 from webloom.operators.menus import build_menus, flatten_nav
 from webloom.operators.pages import extract_images, extract_links, extract_nav_links
@@ -175,3 +177,16 @@ def test_form_between_table_and_row_holds_no_cells():
     assert read_page("<table><form id=f><tr><td><input name=n></td></tr></form></table>")[2] == []
     inside = read_page("<table><tr><td><form id=f><input name=n></form></table><form id=g><input name=m></form>")[2]
     assert [(f[1], f[2]) for f in inside] == [("f", "n"), ("g", "m")]
+
+
+def test_large_batches_are_read_in_small_parts(monkeypatch):
+    read = []
+    monkeypatch.setattr(reading, "read_page", lambda html: read.append(html) or read_page(html))
+    html = [f"<a href=/{i} id=i{i}>x</a>" for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": html})
+    parts = reading._reader(["page_id"])([batch])
+    rows = next(parts).to_pylist()
+    assert len(read) == len(rows) <= 100  # the first facts leave before the other pages are read
+    for part in parts:
+        rows += part.to_pylist()
+    assert [(r["page_id"], r["links"][0]["href"], r["ids"]) for r in rows] == [(i, f"/{i}", [f"i{i}"]) for i in range(1000)]
