@@ -9,6 +9,7 @@ import pathlib
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -185,6 +186,17 @@ def test_repeated_rows_prove_nothing(spark):
     assert len(got) == 240 and all(r["kept"] for r in got)
 
 
+def test_many_texts_with_a_common_passage_are_compared_quickly():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(1 << 62, size=40, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(1 << 62, size=210, dtype=np.uint64)])) for _ in range(6000)]
+    sets[5000:] = [np.unique(np.append(own, np.uint64(7))) for own in sets[:1000]]  # near copies of the first ones
+    start = time.process_time()
+    roots = similar_sets.linked_sets(sets)
+    assert time.process_time() - start < 8  # comparing each with all others takes several times as long
+    assert roots.tolist() == [*range(5000), *range(1000)]
+
+
 def test_near_duplicates(docs, none, monkeypatch):
     words = {(i, t): (t or "").encode().lower().split() for i, t in TEXTS}
     sets = {k: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in words.items()}

@@ -30,7 +30,7 @@ from webloom.llm.words import WordCodes, windows
 #: Texts are linked from this Jaccard similarity on, in hundredths.
 SIMILARITY = 80
 #: Shingles in the list of frequent ones, and texts in a chunk that must have one for it to be counted.
-FREQUENT, LEAST_IN_CHUNK, CHUNK = 1 << 17, 3, 2_000_000
+FREQUENT, LEAST_IN_CHUNK, CHUNK = 1 << 20, 3, 2_000_000
 #: Shingles that one task compares at once.
 BLOCK = 4_000_000
 
@@ -140,34 +140,69 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return shared.where(F.col("count") >= overlap - F.ceil(largest * SIMILARITY / 100 - 1e-6) + 1).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
 
 
+def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start up to its end, one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, the place of the first set of its component; sets are linked from ``SIMILARITY`` on.
 
-    A set is compared with all sets not yet reached at once. Sets already reached
-    need no further comparison, so many near copies take few steps.
+    Linked sets share one of their rarest shingles, judged by how often each occurs
+    here, so a set is compared only with those that an index of these leads to. Sets
+    already reached need no further comparison and leave the index, so neither many
+    unrelated texts with a common passage nor many near copies take long.
     """
     sizes = np.array([len(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    mark = np.zeros(int(codes.max()) + 1, bool)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    codes = (np.sort(owner * len(counts) + rank[codes]) % len(counts)).astype(np.int32)  # rarest first in each set
+
+    prefix = sizes - (SIMILARITY * sizes + 99) // 100 + 1
+    rarest = _places(starts[:-1], starts[:-1] + prefix)
+    rarest = rarest[np.argsort(codes[rarest], kind="stable")]
+    tokens, holders = codes[rarest], owner[rarest]
+    del rank, owner, rarest
+
+    mark = np.zeros(len(counts), bool)
+    left = np.ones(len(sets), bool)
     root = np.arange(len(sets))
-    left, left_codes = np.arange(len(sets)), codes
-    while len(left):
-        first = int(left[0])
+    kept, kept_codes, gone = np.arange(len(sets)), codes, 0
+    for first in range(len(sets)):
+        if not left[first]:
+            continue
+        left[first] = False
+        gone += prefix[first]
         queue = [first]
-        left_codes, left = left_codes[sizes[first] :], left[1:]
-        while queue and len(left):
+        while queue:
             at = queue.pop()
             own = codes[starts[at] : starts[at + 1]]
-            mark[own] = True
-            offsets = np.concatenate([[0], np.cumsum(sizes[left])[:-1]])
-            both = np.add.reduceat(mark[left_codes], offsets, dtype=np.int64)
-            mark[own] = False
-            linked = 100 * both >= SIMILARITY * (sizes[left] + sizes[at] - both)
-            if linked.any():
-                root[left[linked]] = first
-                queue.extend(left[linked].tolist())
-                left_codes, left = left_codes[np.repeat(~linked, sizes[left])], left[~linked]
+            rare = own[: prefix[at]]
+            since, to = np.searchsorted(tokens, rare), np.searchsorted(tokens, rare, "right")
+            near, near_codes = kept, kept_codes
+            if 8 * (to - since).sum() < len(kept_codes):  # otherwise one pass over all is quicker
+                few = np.unique(holders[_places(since, to)])
+                few = few[left[few]]
+                if 4 * sizes[few].sum() < len(kept_codes):
+                    near, near_codes = few, codes[_places(starts[few], starts[few + 1])]
+            if len(near):
+                mark[own] = True
+                offsets = np.cumsum(sizes[near]) - sizes[near]
+                both = np.add.reduceat(mark[near_codes], offsets, dtype=np.int64)
+                mark[own] = False
+                linked = near[left[near] & (100 * both >= SIMILARITY * (sizes[near] + sizes[at] - both))]
+                left[linked] = False
+                root[linked] = first
+                gone += prefix[linked].sum()
+                queue.extend(linked.tolist())
+            if 2 * gone > len(holders):
+                indexed, stay = left[holders], left[kept]
+                tokens, holders, gone = tokens[indexed], holders[indexed], 0
+                kept_codes, kept = kept_codes[np.repeat(stay, sizes[kept])], kept[stay]
     return root
 
 
