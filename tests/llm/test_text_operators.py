@@ -354,3 +354,18 @@ def test_wrapped_license_headers(spark):
     ]
     got = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"mit.c": "MIT", "bsd.py": "BSD-3-Clause", "gpl.c": "GPL-3.0", "spdx.c": "GPL-2.0", "spdx.py": "MIT"}
+
+
+def test_texts_to_learn_toxicity_from_are_not_shuffled(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(300).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were many
+    try:
+        chosen = toxicity.training_texts(docs, labels, 10_000)
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        rows = {(bytes(r["text"]).decode(), r["toxic"]) for r in chosen.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows == {(f"text {i}", i % 2) for i in range(300) if zlib.crc32(str(i).encode()) % 3 != 1}

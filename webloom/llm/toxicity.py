@@ -124,7 +124,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     steps = 1 << 20
     share = F.when(F.col("toxic") == 1, int(steps * most / 3 / max(1, number.get(1, 0)))).otherwise(int(steps * most / 1.5 / max(1, number.get(0, 0))))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("text").cast("binary").alias("text"), "toxic")
+    # The chosen ids are few however many labels there are; texts stay where they are read.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary").alias("text"), "toxic")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, most: int = 6000) -> DataFrame:
