@@ -79,6 +79,24 @@ def test_encoder_equals_the_tokenizer():
             assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_puts_words_together_from_known_parts():
+    # Made up: words of a stem in both cases, signs around it, and texts that look like the tokenizers' own signs.
+    rng = random.Random(6)
+    parts = ["stem", "Stem", "STEM", "É", "J̌", "'S", "'t", ".", ",%%%", "<|", "|>", "<|EndOfText|>", "<|endoftext|>", "12", "\x01", "中", " ", " ", "\n"]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(500)]
+    for name, new in ((WORD_TOKENS, set()), (BYTE_TOKENS, {" Stem"})):
+        encode, encoded = Encoder(tokenizer(name)), []
+        for text in texts:
+            assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
+        encode = Encoder(tokenizer(name))
+        encode("a stem b. c,")
+        encode_words = encode._encode_words
+        encode._encode_words = lambda words, ask=encode_words, seen=encoded: seen.extend(words) or ask(words)
+        text = "a stem. stem, Stem, b, c."
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
+        assert set(encoded) == new
+
+
 def test_token_counts(spark, docs, none, tmp_path):
     encode = Encoder(tokenizer(WORD_TOKENS))
     expected = collections.Counter((i, len((t or "").encode()), len(encode(t)) // 4, len(encode(t)) // 4 > 2048) for i, t in TEXTS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -19,9 +20,14 @@ import numpy as np
 #: White space as Unicode defines it (without the separators U+001C to U+001F, which tokenizers treat as symbols).
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _GAPS = frozenset(" \t\n\r")
+_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿ")
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Most distinct words kept; beyond it only the half met first stays, which has the frequent ones.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 600_000
+#: Signs that often end a word.
+_ENDINGS = ".,;:!?*%$|#&()<>\"-"
+#: A split that keeps runs of letters, digits and other signs apart.
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Stands between words that are encoded together; words that have this control character themselves are encoded alone.
 _MARK = "\x01"
 
@@ -38,6 +44,25 @@ def splits_at_space(declared: dict) -> bool:
     return first.get("type") == "Split" and first.get("behavior") == "Removed" and bool(first.get("invert"))
 
 
+def separate_endings(declared: dict) -> str:
+    """The signs whose ids, at the end of a word, do not depend on the letters before them."""
+    steps = declared.get("pre_tokenizer") or {}
+    first = (steps.get("pretokenizers") or [steps])[0]
+    if first.get("type") != "ByteLevel" and first.get("pattern") != {"Regex": _RUNS}:
+        return ""
+    # A sign that ends an added token may belong to that token.
+    taken = {t["content"][-1:] for t in declared.get("added_tokens", [])}
+    return "".join(c for c in _ENDINGS if c not in taken)
+
+
+def ignores_case(declared: dict) -> bool:
+    """Whether a tokenizer file declares that words of plain letters have the same ids in capitals."""
+    steps = declared.get("normalizer") or {}
+    steps = steps.get("normalizers", [steps])
+    plain = all(s.get("type") in ("NFC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} for s in steps)
+    return plain and {"type": "Lowercase"} in steps and not any(t["content"].strip().isalpha() for t in declared.get("added_tokens", []))
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit integers."""
 
@@ -47,24 +72,53 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
-            self._by_word = splits_at_space(json.load(f))
+            declared = json.load(f)
+        self._by_word = splits_at_space(declared)
+        self._endings = separate_endings(declared)
+        self._ignores_case = ignores_case(declared)
         self._ids: dict[str, bytes] = {}
         self._gap = np.frombuffer(self._encode([f" {_MARK}"])[0], "<u4")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str], together: int = 50) -> list[tuple[str, bytes]]:
+    def _encode_words(self, words: Collection[str], together: int = 50) -> Iterator[tuple[str, bytes]]:
         """Words and their ids. Dozens go to the tokenizer as one text, which costs half as much as one by one."""
-        joined = [w for w in words if w[0] in _GAPS and not w.isspace() and _MARK not in w]
-        alone = list(set(words).difference(joined))
-        found = list(zip(alone, self._encode(alone), strict=True))
+        joined, alone = [], []
+        for w in words:
+            (joined if w[0] in _GAPS and not w.isspace() and _MARK not in w else alone).append(w)
+        if alone:
+            yield from zip(alone, self._encode(alone), strict=True)
         groups = [joined[at : at + together] for at in range(0, len(joined), together)]
         for group, ids in zip(groups, self._encode([f" {_MARK}".join([*g, ""]) for g in groups]), strict=True):
             ends = 4 * (np.flatnonzero(np.frombuffer(ids, "<u4") == self._gap[-1]) + 1)
             starts = [0, *ends[:-1].tolist()]
-            found += [(w, ids[a:b]) for w, a, b in zip(group, starts, (ends - 4 * len(self._gap)).tolist(), strict=True)]
-        return found
+            yield from zip(group, [ids[a:b] for a, b in zip(starts, (ends - 4 * len(self._gap)).tolist(), strict=True)], strict=True)
+
+    def _stem(self, word: str) -> tuple[str, str]:
+        """A word without the signs that end it, in small letters if case does not matter, and those signs."""
+        stem = word.rstrip(self._endings) if self._endings else word
+        if not stem or stem[-1] not in _LETTERS:
+            return word, ""
+        ending = word[len(stem) :]
+        return (stem.lower() if self._ignores_case and stem.isascii() and stem.lstrip().isalpha() else stem), ending
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words, put together from those of stem and ending, so that most need no encoding.
+
+        Stems and endings are kept; a whole word only if its stem was known, since most others never come again.
+        """
+        if len(self._ids) > KEPT_WORDS:
+            self._ids = dict(islice(self._ids.items(), KEPT_WORDS // 2))
+        known = self._ids
+        known[""] = b""
+        parts = [(word, *self._stem(word)) for word in words]
+        new = {part for _, *both in parts for part in both if part not in known}
+        again = [word for word, stem, _ in parts if stem not in new]
+        known.update(self._encode_words(new))
+        ids = {word: known[stem] + known[ending] for word, stem, ending in parts}
+        known.update([(word, ids[word]) for word in again])
+        return ids
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null or empty text."""
@@ -75,14 +129,12 @@ class Encoder:
         parts = []
         for piece in _pieces(text):
             words = _WORD.findall(piece)
-            try:
-                parts.append(b"".join(map(self._ids.__getitem__, words)))
-            except KeyError:
-                if len(self._ids) > KEPT_WORDS:
-                    self._ids = dict(islice(self._ids.items(), KEPT_WORDS // 2))
-                new = list(set(words).difference(self._ids))
-                self._ids.update(self._encode_words(new))
-                parts.append(b"".join(map(self._ids.__getitem__, words)))
+            found = list(map(self._ids.get, words))
+            new = [word for word, ids in zip(words, found, strict=True) if ids is None]
+            if new:
+                learnt = map(self._learn(set(new)).__getitem__, new)
+                found = [next(learnt) if ids is None else ids for ids in found]
+            parts.append(b"".join(found))
         return b"".join(parts)
 
 
