@@ -10,6 +10,7 @@ import random
 import re
 import textwrap
 import time
+import weakref
 import zlib
 
 import numpy as np
@@ -25,7 +26,7 @@ from webloom.llm.licenses import scan_licenses
 from webloom.llm.main_text import extract_main_text, main_text
 from webloom.llm.repeated_text import report_repeats, without_repeats
 from webloom.llm.similar_sets import link_similar, without_near_duplicates
-from webloom.llm.subwords import Encoder
+from webloom.llm.subwords import Encoder, encoder
 from webloom.llm.suffixes import common_prefixes, suffix_array
 from webloom.llm.token_counts import count_tokens
 from webloom.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
@@ -188,6 +189,12 @@ def test_quality_measures_and_certified_cutoffs(spark, docs, none):
     assert quality.certified_cutoff(good, bad, 0.01, 0.01) == 40
 
 
+def test_measuring_texts_frees_the_words_an_encoder_kept():
+    kept = weakref.ref(encoder(tokenizer(WORD_TOKENS)))
+    assert quality.measures(pa.array([b"one two"]))[0]["n_words"].as_py() == 2
+    assert kept() is None
+
+
 def test_a_stratum_with_a_hundred_good_labels_gets_a_cutoff(spark):
     # Made-up texts: every sixth is full of symbols. The second language has too few labels.
     rows = [(i, prose(i, 40).replace(" ", " " if i % 6 else " #"), "aa" if i < 120 else "bb", int(i % 6 > 0)) for i in range(150)]

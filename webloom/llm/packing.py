@@ -116,6 +116,7 @@ def _windows(tokenizer: str, end_id: int, window: int):
                     rows = []
             if rows:
                 yield batch_of(rows)
+            del batch, rows  # not to be in memory together with the next batch
 
     return pieces
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.llm.common import stored, struct_of, values
+from webloom.llm.subwords import forget_encoders
 from webloom.llm.words import WordCodes, repeated_words
 
 #: Signals of junk. Each lies between 0 and 1, and a higher value is worse.
@@ -50,6 +51,8 @@ def measure(text: bytes | None, codes: WordCodes) -> tuple:
 
 
 def measures(texts: pa.Array) -> pa.Array:
+    """The measures of a column of texts."""
+    forget_encoders()
     codes = WordCodes()
     return struct_of([measure(t, codes) for t in values(texts)], _MEASURES)
 

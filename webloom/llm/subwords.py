@@ -154,3 +154,12 @@ def _pieces(text: str, size: int = 1_000_000):
 def encoder(path: str) -> Encoder:
     """The encoder of a tokenizer file, made once in each Python worker."""
     return Encoder(path)
+
+
+def forget_encoders() -> None:
+    """Drop the encoders that earlier tasks left in this Python worker, with all words they kept.
+
+    Workers live on between tasks. A task that encodes nothing calls this, so that its own memory
+    does not come on top of an encoder's.
+    """
+    encoder.cache_clear()
